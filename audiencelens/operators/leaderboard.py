@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.functions.expressions import exact, exact_mean, measure_ratio, round_half_up
-from audiencelens.operators.cleansing import FACT_VIEWS_SQL
+from audiencelens.operators.cleansing import (
+    CLEAN_INTEREST_MAP_SQL,
+    CLEAN_METRICS_SQL,
+    FACT_VIEWS_SQL,
+    TYPED_METRICS_SQL,
+)
 from audiencelens.operators.coverage import prune_sparse
 from audiencelens.operators.ranking import leader_window_columns, rank_at_most, rank_by_counting
 
@@ -191,3 +196,24 @@ SELECT month_year, interest_name, index_compo AS month_max_index_compo, mov_avg
        last_month, two_back AS "2_months_ago"
 FROM rolled WHERE pos > 2 ORDER BY month_year, interest_id
 """
+
+PRUNED_MONTHLY_TOP_INTERESTS_SQL = f"""
+WITH typed AS ({TYPED_METRICS_SQL}),
+all_clean AS ({CLEAN_METRICS_SQL}),
+months AS (SELECT interest_id, COUNT(DISTINCT month_year) AS total_months FROM all_clean GROUP BY 1),
+dist AS (SELECT total_months, COUNT(*) AS n FROM months GROUP BY 1),
+cum AS (SELECT total_months, SUM(n) OVER (ORDER BY total_months DESC) AS cum_n, SUM(n) OVER () AS total_n
+        FROM dist),
+clean AS (
+  SELECT * FROM all_clean WHERE interest_id IN (
+    SELECT interest_id FROM months WHERE total_months >= (
+      SELECT MAX(CASE WHEN 100 * cum_n >= 90 * total_n THEN total_months END) FROM cum))
+),
+dim AS ({CLEAN_INTEREST_MAP_SQL}),
+joined AS (
+  SELECT d.interest_name, d.interest_summary, d.created_at, d.last_modified, m.*
+  FROM clean m JOIN dim d ON m.interest_id = d.id
+)
+""" + _RATIOS_SQL + """
+SELECT interest_id, interest_name, month_year, index_compo, rank_num FROM top
+"""
