@@ -1,9 +1,9 @@
 """Approximate measures for fast estimates at full scale.
 
-Each uses a mergeable sketch that Spark combines map-side (HyperLogLog++
-for distinct counts, the Greenwald-Khanna summary behind percentile_approx),
-so a hot key costs one small sketch per task instead of a shuffle of its
-rows.
+Each uses a mergeable sketch that Spark combines map-side (the Apache
+DataSketches HyperLogLog sketch for distinct counts, the Greenwald-Khanna
+summary behind percentile_approx), so a hot key costs one small sketch per
+task instead of a shuffle of its rows.
 """
 
 from __future__ import annotations
@@ -14,12 +14,30 @@ from pyspark.sql import functions as F
 QUANTILES = [0.25, 0.5, 0.75, 0.9]
 
 
-def approx_interest_reach(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per interest and month: exact events and estimated distinct customers
-    (HyperLogLog++, standard error ``relative_sd``)."""
+def reach_sketches(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per interest and month: events and a HyperLogLog sketch of customers.
+
+    Sketches can be stored and merged later (``hll_union_agg``) to roll
+    reach up over months or interests without rereading events.
+    """
     return events.groupBy("interest_id", "month_year").agg(
         F.count(F.lit(1)).alias("interactions"),
-        F.approx_count_distinct("customer_id", relative_sd).alias("customers_approx"),
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("customer_sketch"),
+    )
+
+
+def approx_interest_reach(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per interest and month: exact events and estimated distinct customers.
+
+    With 2^14 buckets the relative standard error is about 0.8%; small
+    groups are kept as coupon lists inside the sketch and come out exact,
+    unlike HyperLogLog++ whose buckets can collide even for a few values.
+    """
+    return reach_sketches(events, lg_config_k).select(
+        "interest_id",
+        "month_year",
+        "interactions",
+        F.hll_sketch_estimate("customer_sketch").alias("customers_approx"),
     )
 
 
