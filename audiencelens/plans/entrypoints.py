@@ -24,7 +24,7 @@ from audiencelens.operators import (
     segments,
 )
 from audiencelens.plans import jobs
-from audiencelens.plans.workspace import new_run_folder
+from audiencelens.plans.workspace import new_run_folder, shared_folder
 from audiencelens.sources.schemas import EVENTS
 from audiencelens.sources.tables import read_raw
 from audiencelens.streaming import interactions as streams
@@ -244,6 +244,7 @@ def composition_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def interest_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_folder(spark)  # the profile is checkpointed there
     return clusters.interest_profile_clusters(clean(spark, tables_dir), latest_names(spark, tables_dir))
 
 

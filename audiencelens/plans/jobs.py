@@ -10,6 +10,8 @@ their inputs. Reruns overwrite; no job appends blindly.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -129,28 +131,46 @@ def load_interest_map_by_year(spark: SparkSession, tables_dir: str, table_dir: s
     return current
 
 
+def _recorded_months(spark: SparkSession, path: str) -> set:
+    """Months listed in a progress table; none when it was never written."""
+    try:
+        return {r[0] for r in spark.read.parquet(path).select("month_year").collect()}
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return set()
+
+
 def append_metrics_by_month(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Load clean facts into a month-partitioned table one month at a time.
 
-    Loading a month overwrites that month's partition only (dynamic
-    partition overwrite), then records the month in a progress table. A
-    restart skips recorded months and reloads any other month from scratch,
-    so no row is lost or doubled. Rows without a month never enter.
+    The raw table is not laid out by month, so it is cleansed and staged
+    once, partitioned by month; each month's load then reads only its own
+    staged partition instead of rescanning the raw table. Loading a month
+    overwrites that month's partition of the target only (dynamic partition
+    overwrite), then records the month in a progress table. A restart reuses
+    a completed staging, skips recorded months and reloads any other month
+    from scratch, so no row is lost or doubled. Rows without a month never
+    enter.
     """
+    staged, staged_done = f"{out_dir}/staged", f"{out_dir}/staged_done"
     target, progress = f"{out_dir}/clean", f"{out_dir}/progress"
-    clean = cleansing.clean_metrics(read_raw(spark, tables_dir, "interest_metrics"))
-    months = [r[0] for r in clean.select("month_year").distinct().orderBy("month_year").collect()]
     try:
-        done = {r[0] for r in spark.read.parquet(progress).select("month_year").collect()}
+        spark.read.parquet(staged_done).count()
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
-        done = set()
+        clean = cleansing.clean_metrics(read_raw(spark, tables_dir, "interest_metrics"))
+        save_table(clean, staged, partition_by=["month_year"])
+        spark.createDataFrame([(True,)], "staged boolean").write.mode("overwrite").parquet(staged_done)
+    facts = _read(spark, staged, INTEREST_METRICS_TYPED)
+    months = [r[0] for r in facts.select("month_year").distinct().orderBy("month_year").collect()]
+    done = _recorded_months(spark, progress)
     for month in months:
         if month in done:
             continue
         (
-            clean.where(F.col("month_year") == F.lit(month))
+            facts.where(F.col("month_year") == F.lit(month))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month_year")
@@ -180,25 +200,50 @@ REPORT_JOINED_ANALYSES = {
 }
 
 
+def save_concurrently(tables: dict[str, DataFrame], root: str, parallelism: int = 8) -> None:
+    """Write independent tables, each to ``root/<name>``, as concurrent Spark
+    jobs. The scheduler runs their stages side by side, so many small
+    analyses fill the cluster together instead of queueing one after
+    another; a failed write raises once all writes have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        futures = [pool.submit(save_table, df, f"{root}/{name}") for name, df in tables.items()]
+    for future in futures:
+        future.result()
+
+
+def _run_concurrently(*jobs: Callable[[], object]) -> list[object]:
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    return [future.result() for future in futures]
+
+
 def monthly_interest_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Cleanse and save both raw tables, write every part A-D analysis to its
     own folder under ``out_dir``, and return the monthly leaderboard.
 
-    The analyses read the saved clean tables. The top-10 leaderboard is
-    written once and the three analyses built on it read it back.
+    The two cleansings run side by side; the analyses then read the saved
+    clean tables and are written concurrently. The top-10 leaderboard is
+    written once and the two analyses built on it read it back.
     """
-    facts = cleanse_interest_metrics(spark, tables_dir, f"{out_dir}/interest_metrics")
-    dim = cleanse_interest_map(spark, tables_dir, f"{out_dir}/interest_map")
+    facts, dim = _run_concurrently(
+        lambda: cleanse_interest_metrics(spark, tables_dir, f"{out_dir}/interest_metrics"),
+        lambda: cleanse_interest_map(spark, tables_dir, f"{out_dir}/interest_map"),
+    )
     analyses = f"{out_dir}/analyses"
-    save_table(quality.records_per_month(facts.typed), f"{analyses}/records_per_month")
-    save_table(quality.cleansing_counts(facts.typed), f"{analyses}/cleansing_counts")
-    for name, analysis in REPORT_FACT_ANALYSES.items():
-        save_table(analysis(facts.clean), f"{analyses}/{name}")
-    for name, analysis in REPORT_JOINED_ANALYSES.items():
-        save_table(analysis(facts.clean, dim), f"{analyses}/{name}")
-    top_path = f"{analyses}/monthly_top_interests"
-    save_table(leaderboard.monthly_top_interests(facts.clean, dim), top_path)
-    top = spark.read.parquet(top_path).select(*leaderboard.OUTPUT)
-    save_table(leaderboard.top_appearances(top), f"{analyses}/top_appearances")
-    save_table(leaderboard.monthly_top_average(top), f"{analyses}/monthly_top_average")
+    tables = {
+        "records_per_month": quality.records_per_month(facts.typed),
+        "cleansing_counts": quality.cleansing_counts(facts.typed),
+        "monthly_top_interests": leaderboard.monthly_top_interests(facts.clean, dim),
+    }
+    tables.update({name: analysis(facts.clean) for name, analysis in REPORT_FACT_ANALYSES.items()})
+    tables.update({name: analysis(facts.clean, dim) for name, analysis in REPORT_JOINED_ANALYSES.items()})
+    save_concurrently(tables, analyses)
+    top = spark.read.parquet(f"{analyses}/monthly_top_interests").select(*leaderboard.OUTPUT)
+    save_concurrently(
+        {
+            "top_appearances": leaderboard.top_appearances(top),
+            "monthly_top_average": leaderboard.monthly_top_average(top),
+        },
+        analyses,
+    )
     return top
