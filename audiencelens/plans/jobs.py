@@ -86,18 +86,24 @@ def load_interactions(spark: SparkSession, tables_dir: str, out_dir: str) -> Loa
     return LoadedInteractions(_read(spark, f"{out_dir}/events", EVENTS), quarantined)
 
 
-def current_interest_map(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest committed version of the current dimension table, if any."""
+def _latest_version(spark: SparkSession, table_dir: str) -> int | None:
+    """The number of the last committed version of the dimension table."""
     try:
-        versions = spark.read.parquet(table_dir)
+        return spark.read.parquet(table_dir).agg(F.max("version")).first()[0]
     except Exception as error:  # no version committed yet
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return None
         raise
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return versions.where(F.col("version") == latest).select(*INTEREST_MAP.fieldNames())
+
+
+def _version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    return _read(spark, f"{table_dir}/version={version}", INTEREST_MAP)
+
+
+def current_interest_map(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The latest committed version of the current dimension table, if any."""
+    latest = _latest_version(spark, table_dir)
+    return None if latest is None else _version(spark, table_dir, latest)
 
 
 def upsert_interest_map(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
@@ -109,13 +115,12 @@ def upsert_interest_map(spark: SparkSession, batch: DataFrame, table_dir: str) -
     leaves no data behind and is simply redone. Merging is idempotent and
     order-independent (see ``latest_interest_map``).
     """
-    current = current_interest_map(spark, table_dir)
+    latest = _latest_version(spark, table_dir)
+    current = None if latest is None else _version(spark, table_dir, latest)
     merged = latest_interest_map(batch if current is None else current.unionByName(batch))
-    previous = -1
-    if current is not None:
-        previous = spark.read.parquet(table_dir).agg(F.max("version")).first()[0]
-    save_table(merged, f"{table_dir}/version={previous + 1}")
-    return current_interest_map(spark, table_dir)
+    committed = 0 if latest is None else latest + 1
+    save_table(merged, f"{table_dir}/version={committed}")
+    return _version(spark, table_dir, committed)
 
 
 def load_interest_map_by_year(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
