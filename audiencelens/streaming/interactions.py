@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,25 +87,32 @@ class InteractionStreamProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = interactions.with_reject_reason(
-            batch, self.static["interest_map"], self.static["client_accounts"]
-        ).withColumn("batch_id", F.lit(batch_id).cast("int"))
-        (
-            checked.where(F.col("reason").isNotNull())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{self.out_dir}/quarantine")
-        )
-        valid = checked.where(F.col("reason").isNull()).drop("reason").withColumn(
-            "month_year", F.trunc(F.to_date("event_time"), "month")
-        )
-        (
-            valid.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_year", "batch_id")
-            .parquet(self.log_path)
+        # Both writes below read the validated batch; keep it for the length
+        # of the batch instead of re-reading and re-joining the source files.
+        checked = (
+            interactions.with_reject_reason(batch, self.static["interest_map"], self.static["client_accounts"])
+            .withColumn("batch_id", F.lit(batch_id).cast("int"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        try:
+            (
+                checked.where(F.col("reason").isNotNull())
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(f"{self.out_dir}/quarantine")
+            )
+            valid = checked.where(F.col("reason").isNull()).drop("reason").withColumn(
+                "month_year", F.trunc(F.to_date("event_time"), "month")
+            )
+            (
+                valid.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("month_year", "batch_id")
+                .parquet(self.log_path)
+            )
+        finally:
+            checked.unpersist()
         log = spark.read.schema(EVENT_LOG).parquet(self.log_path)
         batch_ids = log.where(F.col("batch_id") == batch_id).select("event_id").distinct()
         touched = log.join(batch_ids, "event_id", "left_semi").select("month_year").distinct()
