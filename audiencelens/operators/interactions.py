@@ -151,6 +151,19 @@ def monthly_interest_reach(events: DataFrame) -> DataFrame:
     )
 
 
+def channel_interest_reach(events: DataFrame) -> DataFrame:
+    """Per interest, month and channel ('unknown' for none): events and
+    distinct customers, to show which channels carry each interest. The
+    distinct count runs on (interest, month, channel, customer) first, so a
+    hot interest spreads over many tasks."""
+    return events.groupBy(
+        "interest_id", "month_year", F.coalesce("channel", F.lit("unknown")).alias("channel")
+    ).agg(
+        F.count(F.lit(1)).alias("interactions"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
 def listed_pairs(audience_members: DataFrame) -> DataFrame:
     """Distinct (client_id, customer_id) pairs on the clients' lists."""
     return audience_members.select("client_id", "customer_id").distinct()
@@ -239,6 +252,12 @@ SELECT interest_id, month_year, COUNT(*) AS interactions, COUNT(DISTINCT custome
 FROM events GROUP BY 1, 2
 """
 
+CHANNEL_INTEREST_REACH_SQL = EVENT_VIEWS_SQL + """
+SELECT interest_id, month_year, COALESCE(channel, 'unknown') AS channel, COUNT(*) AS interactions,
+       COUNT(DISTINCT customer_id) AS customers
+FROM events GROUP BY 1, 2, 3
+"""
+
 NON_MEMBER_INTERACTIONS_SQL = EVENT_VIEWS_SQL + """
 , flagged AS (
   SELECT e.*, EXISTS (SELECT 1 FROM audience_members a

@@ -8,7 +8,7 @@ values, averages and labels use the ratio rounded to 2 places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencelens.functions.expressions import exact, exact_mean, measure_ratio, round_half_up
@@ -122,6 +122,35 @@ def leader_rolling_average(clean: DataFrame, dim: DataFrame, preceding_months: i
     ).orderBy("month_year", "interest_id")
 
 
+def top_interest_churn(top: DataFrame) -> DataFrame:
+    """Leaderboard turnover: for each month with a leaderboard after the
+    first, the interest ids that entered it ('entered') and those that fell
+    out of it ('left') compared with the previous month that has one.
+
+    ``top`` is a monthly leaderboard (``monthly_top_interests``). The
+    leaderboards hold k rows per month (more with ties), so every join here
+    runs on a small input; the month order is one window over one row per
+    month.
+    """
+    members = top.select("month_year", "interest_id").distinct()
+    months = members.select("month_year").distinct()
+    pairs = months.select(
+        "month_year", F.lag("month_year").over(Window.orderBy("month_year")).alias("previous_month")
+    ).where(F.col("previous_month").isNotNull())
+    previous = members.select(F.col("month_year").alias("previous_month"), "interest_id")
+    current = pairs.join(members, "month_year")
+    entered = current.join(previous, ["previous_month", "interest_id"], "left_anti").withColumn(
+        "change", F.lit("entered")
+    )
+    left = (
+        pairs.join(previous, "previous_month")
+        .join(members, ["month_year", "interest_id"], "left_anti")
+        .withColumn("change", F.lit("left"))
+    )
+    columns = ["month_year", "previous_month", "interest_id", "change"]
+    return entered.select(*columns).unionByName(left.select(*columns))
+
+
 # Independent SQL statements (DuckDB dialect) over the raw tables. Measures are
 # scaled to integers (millionths) so that ratios compare and round exactly:
 # the rounded ratio in hundredths is (200a + b) // 2b for a >= 0 and b > 0.
@@ -217,3 +246,20 @@ joined AS (
 """ + _RATIOS_SQL + """
 SELECT interest_id, interest_name, month_year, index_compo, rank_num FROM top
 """
+
+TOP_INTEREST_CHURN_SQL = FACT_VIEWS_SQL + _RATIOS_SQL + """
+, members AS (SELECT DISTINCT month_year, interest_id FROM top),
+months AS (
+  SELECT month_year, LAG(month_year) OVER (ORDER BY month_year) AS previous_month
+  FROM (SELECT DISTINCT month_year FROM members)
+)
+SELECT m.month_year, m.previous_month, c.interest_id, 'entered' AS change
+FROM months m JOIN members c ON c.month_year = m.month_year
+WHERE m.previous_month IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM members p WHERE p.month_year = m.previous_month AND p.interest_id = c.interest_id)
+UNION ALL
+SELECT m.month_year, m.previous_month, p.interest_id, 'left' AS change
+FROM months m JOIN members p ON p.month_year = m.previous_month
+WHERE NOT EXISTS (
+  SELECT 1 FROM members c WHERE c.month_year = m.month_year AND c.interest_id = p.interest_id)
+"""

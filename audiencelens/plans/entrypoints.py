@@ -259,6 +259,10 @@ def monthly_top_interests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaderboard.monthly_top_interests(clean(spark, tables_dir), dim(spark, tables_dir))
 
 
+def top_interest_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return leaderboard.top_interest_churn(monthly_top_interests(spark, tables_dir))
+
+
 def top_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaderboard.top_appearances(monthly_top_interests(spark, tables_dir))
 
@@ -310,6 +314,10 @@ def monthly_interest_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return interactions.monthly_interest_reach(events(spark, tables_dir))
 
 
+def channel_interest_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return interactions.channel_interest_reach(events(spark, tables_dir))
+
+
 def non_member_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return interactions.non_member_interactions(events(spark, tables_dir), members(spark, tables_dir))
 

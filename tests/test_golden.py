@@ -89,3 +89,26 @@ def test_leader_rolling_average(tables):
     ]
     narrow = leaderboard.leader_rolling_average(clean, dim, preceding_months=2)
     assert [r["3_months_mov_avg"] for r in narrow.collect()] == [4.0, 5.67, 4.51]
+
+
+def test_top_interest_churn(spark):
+    # A hand-built leaderboard: interests 1 and 2 tie at rank 2 in July, one
+    # row is repeated, and October follows August with no September board.
+    top = spark.createDataFrame(
+        [
+            (1, "a", D(2018, 7, 1), 5.0, 1),
+            (2, "b", D(2018, 7, 1), 4.0, 2),
+            (3, "c", D(2018, 7, 1), 4.0, 2),
+            (1, "a", D(2018, 8, 1), 6.0, 1),
+            (1, "a", D(2018, 8, 1), 6.0, 1),
+            (4, "d", D(2018, 8, 1), 3.0, 2),
+            (4, "d", D(2018, 10, 1), 2.0, 1),
+        ],
+        "interest_id bigint, interest_name string, month_year date, index_compo double, rank_num int",
+    )
+    assert sorted(rows(leaderboard.top_interest_churn(top))) == [
+        (D(2018, 8, 1), D(2018, 7, 1), 2, "left"),
+        (D(2018, 8, 1), D(2018, 7, 1), 3, "left"),
+        (D(2018, 8, 1), D(2018, 7, 1), 4, "entered"),
+        (D(2018, 10, 1), D(2018, 8, 1), 1, "left"),
+    ]
