@@ -21,6 +21,7 @@ from audiencelens.functions.expressions import (
     COUNT_DECIMAL,
     count_ratio,
     exact,
+    month_index,
     percent,
     round_half_up,
     sample_stddev,
@@ -72,6 +73,48 @@ def list_size_by_month(
     )
 
 
+def list_retention(events: DataFrame, audience_members: DataFrame) -> DataFrame:
+    """Cohort retention of audience lists.
+
+    A listed customer belongs to the cohort of the month of their earliest
+    joining of a client's list (members with no joining time have no
+    cohort). Per client, cohort and event month from the cohort month on:
+    the cohort's size, the cohort members who interacted with the client
+    that month, and that share in percent. Months in which no cohort member
+    interacted have no row.
+
+    Events are first reduced to distinct (client, customer, month), then
+    joined with the members on (client, customer), so a client holding a
+    large share of the data still spreads over many tasks by customer.
+    """
+    firsts = (
+        audience_members.where(F.col("client_id").isNotNull() & F.col("customer_id").isNotNull())
+        .groupBy("client_id", "customer_id")
+        .agg(F.min("joined_at").alias("joined_at"))
+        .where(F.col("joined_at").isNotNull())
+        .select("client_id", "customer_id", F.trunc(F.to_date("joined_at"), "month").alias("cohort_month"))
+    )
+    cohorts = firsts.groupBy("client_id", "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (
+        events.select("client_id", "customer_id", "month_year")
+        .distinct()
+        .join(firsts, ["client_id", "customer_id"])
+        .where(F.col("month_year") >= F.col("cohort_month"))
+    )
+    retained = active.groupBy("client_id", "cohort_month", "month_year").agg(
+        F.count(F.lit(1)).alias("retained_customers")
+    )
+    return retained.join(cohorts, ["client_id", "cohort_month"]).select(
+        "client_id",
+        "cohort_month",
+        "month_year",
+        (month_index("month_year") - month_index("cohort_month")).alias("months_since"),
+        "cohort_size",
+        "retained_customers",
+        percent(F.col("retained_customers"), F.col("cohort_size")).alias("retention_pct"),
+    )
+
+
 def counted_reach(events: DataFrame, audience_members: DataFrame) -> DataFrame:
     """Distinct (client_id, interest_id, month_year, customer_id) of events
     whose customer is on the client's list."""
@@ -302,3 +345,24 @@ SELECT c.client_id, m.month_year,
    AS list_size
 FROM client_accounts c, months m
 """
+
+LIST_RETENTION_SQL = EVENT_VIEWS_SQL + """
+, firsts AS (
+  SELECT client_id, customer_id, CAST(date_trunc('month', MIN(joined_at)) AS DATE) AS cohort_month
+  FROM audience_members WHERE client_id IS NOT NULL AND customer_id IS NOT NULL
+  GROUP BY 1, 2 HAVING MIN(joined_at) IS NOT NULL
+), cohorts AS (
+  SELECT client_id, cohort_month, COUNT(*) AS cohort_size FROM firsts GROUP BY 1, 2
+), active AS (
+  SELECT DISTINCT f.client_id, f.cohort_month, e.month_year, e.customer_id
+  FROM firsts f JOIN events e ON e.client_id = f.client_id AND e.customer_id = f.customer_id
+  WHERE e.month_year >= f.cohort_month
+)
+SELECT a.client_id, a.cohort_month, a.month_year,
+  CAST((year(a.month_year) * 12 + month(a.month_year)) - (year(a.cohort_month) * 12 + month(a.cohort_month))
+       AS INTEGER) AS months_since,
+  c.cohort_size, COUNT(*) AS retained_customers,
+  CAST((20000 * COUNT(*) + c.cohort_size) // (2 * c.cohort_size) AS DOUBLE) / 100 AS retention_pct
+FROM active a JOIN cohorts c ON c.client_id = a.client_id AND c.cohort_month = a.cohort_month
+GROUP BY a.client_id, a.cohort_month, a.month_year, c.cohort_size
+"""

@@ -343,6 +343,10 @@ def list_size_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def list_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.list_retention(events(spark, tables_dir), members(spark, tables_dir))
+
+
 def composition_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.composition_index(
         events(spark, tables_dir), members(spark, tables_dir), clients(spark, tables_dir)

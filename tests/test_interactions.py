@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from audiencelens.operators import interactions
+from audiencelens.operators import audience, interactions
 from audiencelens.plans import entrypoints, jobs
 from audiencelens.sources.schemas import CLIENT_ACCOUNTS, INTEREST_MAP, INTERACTIONS
 from tests.conftest import data_dir
@@ -95,3 +95,40 @@ def test_heavy_interest_counts_are_exact(spark):
     events = entrypoints.events(spark, tables)
     hot = reach.groupBy("interest_id").agg(F.sum("interactions").alias("n")).orderBy(F.desc("n")).first()
     assert hot["n"] == events.where(F.col("interest_id") == hot["interest_id"]).count()
+
+
+def test_list_retention_by_cohort(spark):
+    # Made-up members: customer 11 joined twice (the earlier joining sets the
+    # cohort), customer 13 has no joining time, customer 12 joined in August.
+    members = spark.createDataFrame(
+        [
+            (1, 10, dt.datetime(2018, 7, 3)),
+            (1, 11, dt.datetime(2018, 8, 20)),
+            (1, 11, dt.datetime(2018, 7, 30)),
+            (1, 12, dt.datetime(2018, 8, 1)),
+            (1, 13, None),
+        ],
+        "client_id bigint, customer_id bigint, joined_at timestamp_ntz",
+    )
+    # Made-up events: 10 twice in August (one customer), 12 in July before
+    # joining (no cohort month yet), 13 without a cohort, 99 not listed.
+    events = spark.createDataFrame(
+        [
+            (1, 10, dt.date(2018, 7, 1)),
+            (1, 10, dt.date(2018, 8, 1)),
+            (1, 10, dt.date(2018, 8, 1)),
+            (1, 11, dt.date(2018, 9, 1)),
+            (1, 12, dt.date(2018, 7, 1)),
+            (1, 12, dt.date(2018, 9, 1)),
+            (1, 13, dt.date(2018, 9, 1)),
+            (1, 99, dt.date(2018, 9, 1)),
+        ],
+        "client_id bigint, customer_id bigint, month_year date",
+    )
+    got = sorted(tuple(r) for r in audience.list_retention(events, members).collect())
+    assert got == [
+        (1, dt.date(2018, 7, 1), dt.date(2018, 7, 1), 0, 2, 1, 50.0),
+        (1, dt.date(2018, 7, 1), dt.date(2018, 8, 1), 1, 2, 1, 50.0),
+        (1, dt.date(2018, 7, 1), dt.date(2018, 9, 1), 2, 2, 1, 50.0),
+        (1, dt.date(2018, 8, 1), dt.date(2018, 9, 1), 1, 1, 1, 100.0),
+    ]
