@@ -27,7 +27,7 @@ from audiencelens.functions.expressions import (
     sample_stddev,
 )
 from audiencelens.operators.interactions import EVENT_VIEWS_SQL, listed_pairs
-from audiencelens.operators.ranking import first_rows_per_group, leader_window_columns, rank_by_counting
+from audiencelens.operators.ranking import first_rows_per_group, leader_window_columns
 
 
 def audience_list_sizes(audience_members: DataFrame, client_accounts: DataFrame) -> DataFrame:
@@ -176,9 +176,20 @@ def client_interest_reach_share(
 
 def client_metrics_rebuild(composition: DataFrame) -> DataFrame:
     """Each client's monthly metrics table: ranking by index within the
-    client and month, and percentile 100 x (n - ranking) / n."""
-    ranked = rank_by_counting(
-        composition, ["client_id", "month_year"], "index_value", "ranking", group_size_col="_n"
+    client and month, and percentile 100 x (n - ranking) / n, where n counts
+    every interest of the client and month. Rows without an index get no
+    ranking and are left out.
+
+    The input holds one row per (client, interest, month), so a client's
+    month has at most one row per interest: a plain window over it ranks in
+    one pass, without joining counts back to the input, which would compute
+    the whole composition twice.
+    """
+    by_group = Window.partitionBy("client_id", "month_year")
+    ranked = (
+        composition.withColumn("_n", F.count(F.lit(1)).over(by_group))
+        .withColumn("ranking", F.rank().over(by_group.orderBy(F.col("index_value").desc_nulls_last())))
+        .where(F.col("index_value").isNotNull())
     )
     return ranked.select(
         "client_id",
