@@ -64,13 +64,27 @@ VIEWS: dict[str, MonthlyView] = {
 }
 
 
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month_year")
-        .parquet(path)
-    )
+def _overwrite_months(df: DataFrame, path: str, months: list) -> None:
+    """Replace exactly the given month partitions of the table at ``path``.
+
+    Dynamic partition overwrite replaces only the months that receive rows,
+    so a month whose last event moved to another month is overwritten with
+    no rows separately; otherwise its stale rows would survive.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        present = {r[0] for r in df.select("month_year").distinct().collect()}  # at most the given months
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month_year")
+            .parquet(path)
+        )
+        for month in sorted(set(months) - present):
+            empty = df.where(F.lit(False)).drop("month_year")
+            empty.write.mode("overwrite").parquet(f"{path}/month_year={month.isoformat()}")
+    finally:
+        df.unpersist()
 
 
 class InteractionStreamProcessor:
@@ -124,7 +138,7 @@ class InteractionStreamProcessor:
         copies = log.join(ids, "event_id", "left_semi").select(*[f.name for f in INTERACTIONS.fields])
         events = interactions.first_delivery(copies).where(F.col("month_year").isin(months))
         events_path = f"{self.out_dir}/events"
-        _overwrite_months(events, events_path)
+        _overwrite_months(events, events_path, months)
         events = (
             spark.read.schema(EVENTS)
             .parquet(events_path)
@@ -133,7 +147,7 @@ class InteractionStreamProcessor:
         )
         for name in self.views:
             if name != "events":
-                _overwrite_months(VIEWS[name](events, self.static), f"{self.out_dir}/{name}")
+                _overwrite_months(VIEWS[name](events, self.static), f"{self.out_dir}/{name}", months)
 
 
 def static_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

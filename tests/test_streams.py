@@ -3,13 +3,14 @@ and replayed micro-batches."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
 import pyarrow.parquet as pq
 
 from audiencelens.plans import entrypoints
-from audiencelens.sources.schemas import EVENTS
+from audiencelens.sources.schemas import EVENTS, INTERACTIONS
 from audiencelens.streaming import interactions as streams
 from tests.conftest import data_dir
 
@@ -79,3 +80,27 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     processor(second, 1)  # the same batch again, as after a restart
     reach = streams.read_maintained(spark, out, "monthly_reach", REACH)
     assert multiset(reach) == multiset(entrypoints.monthly_interest_reach(spark, tables))
+
+
+def test_event_moving_out_of_its_only_month_leaves_no_stale_row(spark, scratch):
+    tables = data_dir("sf0.001")
+    static = streams.static_tables(spark, tables)
+    interest = static["interest_map"].where("id IS NOT NULL").agg({"id": "min"}).first()[0]
+    client = static["client_accounts"].where("client_id IS NOT NULL").agg({"client_id": "min"}).first()[0]
+    out = f"{scratch}/out"
+    processor = streams.InteractionStreamProcessor(static, out, ["events", "monthly_reach"])
+
+    def copy(event_time, ingested_at):
+        # One made-up delivery of event 1 for a known client and interest.
+        return spark.createDataFrame(
+            [(1, client, 7, interest, event_time, ingested_at, "web")], INTERACTIONS
+        )
+
+    T = dt.datetime
+    processor(copy(T(2018, 7, 15), T(2018, 8, 3)), 0)
+    # A copy ingested earlier arrives later and places the event in August.
+    processor(copy(T(2018, 8, 2), T(2018, 8, 2)), 1)
+    events = streams.read_maintained(spark, out, "events", EVENTS.fieldNames()).collect()
+    assert [(r["event_id"], r["month_year"]) for r in events] == [(1, dt.date(2018, 8, 1))]
+    reach = streams.read_maintained(spark, out, "monthly_reach", REACH).collect()
+    assert [(r["month_year"], r["interactions"]) for r in reach] == [(dt.date(2018, 8, 1), 1)]
