@@ -9,6 +9,7 @@ segmented once and its ids are put back at every position where it stands.
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import numpy as np
 import sentencepiece
@@ -59,11 +60,12 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     stand for). A null text counts as empty and gets begin and end only; other
     columns are not read. Repeated rows each get their own result.
     """
-    if not chunks_are_separate(sentencepiece.SentencePieceProcessor(model_file=model_path)):
+    proto = Path(model_path).read_bytes()  # travels with the tasks, which may run on other machines
+    if not chunks_are_separate(sentencepiece.SentencePieceProcessor(model_proto=proto)):
         raise ValueError(f"pieces of {model_path} cross the start of a word")
 
     def build():
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        model = sentencepiece.SentencePieceProcessor(model_proto=proto)
         table = ChunkTable(model)
         begin, end = (np.array([i], "<u4").tobytes() for i in (model.bos_id(), model.eos_id()))
 

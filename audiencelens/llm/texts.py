@@ -4,6 +4,7 @@ with written tables, and running a function over whole texts in Arrow batches.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -22,10 +23,15 @@ ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "array<float>": pa.list_(pa.float32()),
+    "array<struct<start:int,end:int,score:double>>": pa.list_(
+        pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
+    ),
 }
 #: Texts are handed to Python functions in groups of about this many bytes,
 #: so memory does not depend on how long the texts of a batch are.
 GROUP_BYTES = 2 << 20
+#: ... and of at most this many texts, which bounds the features made of short ones.
+GROUP_ROWS = 1000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,12 +49,9 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def free_name(name: str, taken: list[str]) -> str:
-    """``name``, with underscores added until no column of ``taken`` has it."""
-    used = {x.lower() for x in taken}
-    while name in used:
-        name += "_"
-    return name
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def id_remainder(divisor: int, column: str = "doc_id"):
@@ -64,7 +67,7 @@ def text_groups(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[by
     for i in range(len(texts)):
         found.append(texts[i].as_py() or b"")
         size += len(found[-1])
-        if size >= GROUP_BYTES or i == len(texts) - 1:
+        if size >= GROUP_BYTES or len(found) == GROUP_ROWS or i == len(texts) - 1:
             yield batch.slice(start, i + 1 - start), found
             start, size, found = i + 1, 0, []
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from pathlib import Path
 
 import regex
 from pyspark.sql import DataFrame
@@ -52,10 +53,9 @@ def normalized(text: str) -> str:
 class WordCounter:
     """Counts the tokens of texts."""
 
-    def __init__(self, path: str, whole: set[str]) -> None:
-        with open(path) as file:
-            spec = json.load(file)
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, source: str, whole: set[str]) -> None:
+        spec = json.loads(source)
+        self.tokenizer = Tokenizer.from_str(source)
         self.find = regex.compile(split_pattern(spec)).findall
         special = [regex.escape(x["content"]) for x in spec["added_tokens"]]
         self.special = regex.compile("|".join(special)) if special else None
@@ -64,7 +64,7 @@ class WordCounter:
 
     def merge(self, word: str) -> int:
         """Tokens of one word after all merges."""
-        shown = word if word.isascii() else TO_BYTES.pre_tokenize_str(word)[0][0]
+        shown = word if word.isascii() and word.isprintable() else TO_BYTES.pre_tokenize_str(word)[0][0]
         return len(self.tokenizer.model.tokenize(shown))
 
     def count(self, texts: list[str]) -> list[int]:
@@ -80,15 +80,14 @@ class WordCounter:
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id and n_tokens of every document, as the tokenizers library counts
-    them without added begin or end tokens. A null text has none; other
-    columns are not read; repeated rows each get their count."""
-    with open(tokenizer_path) as file:
-        pattern = split_pattern(json.load(file))
-    whole = whole_tokens(Tokenizer.from_file(tokenizer_path), pattern)
-    shared = docs.sparkSession.sparkContext.broadcast(whole)
+    them without added begin or end tokens, and its n_bytes. A null text has
+    none; other columns are not read; repeated rows each get their count."""
+    source = Path(tokenizer_path).read_text(encoding="utf-8")
+    whole = whole_tokens(Tokenizer.from_str(source), split_pattern(json.loads(source)))
+    shared = docs.sparkSession.sparkContext.broadcast((source, whole))  # no larger than the vocabulary
 
     def build():
-        counter = WordCounter(tokenizer_path, shared.value)
-        return lambda texts: {"n_tokens": counter.count([t.decode() for t in texts])}
+        counter = WordCounter(*shared.value)
+        return lambda texts: {"n_bytes": [len(t) for t in texts], "n_tokens": counter.count([t.decode() for t in texts])}
 
-    return map_texts(docs, ["doc_id"], {"n_tokens": "bigint"}, build)
+    return map_texts(docs, ["doc_id"], {"n_bytes": "bigint", "n_tokens": "bigint"}, build)
