@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.llm import pieces, token_counts
+from audiencelens.llm import pieces, quality_rules, token_counts, warc
 from audiencelens.llm.texts import read_table, tokenizer_file
+from audiencelens.plans.workspace import new_run_folder
 
 #: Documents with more tokens than this don't fit a training context.
 CONTEXT_TOKENS = 2048
@@ -33,3 +34,18 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What deduplicated archives of all pages hold, read back from them."""
+    path = new_run_folder(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path)
+    records = warc.read_archives(spark, path, with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document and whether rules keep it."""
+    judged = quality_rules.judge_documents(read_table(spark, tables_dir, "documents"), ["doc_id"])
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("row.doc_id", *counts, "base_failed", "kept", "host_rate")

@@ -84,9 +84,8 @@ def map_texts(
     of UTF-8 texts and returns a list or array for each name in ``results``
     (name to Spark type). The columns in ``keep`` pass through unchanged.
     """
-    schema = StructType([docs.schema[c] for c in keep])
-    for name, kind in results.items():
-        schema = schema.add(name, kind)
+    made_fields = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in results.items()))
+    schema = StructType([docs.schema[c] for c in keep] + made_fields.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = build()
