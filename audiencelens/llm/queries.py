@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.llm import pieces, quality_rules, token_counts, warc
-from audiencelens.llm.texts import read_table, tokenizer_file
+from audiencelens.llm import decontamination, pieces, quality_neighbours, quality_rules, simhash, token_counts, toxicity, warc
+from audiencelens.llm.texts import id_remainder, read_table, tokenizer_file
 from audiencelens.plans.workspace import new_run_folder
 
 #: Documents with more tokens than this don't fit a training context.
@@ -49,3 +49,36 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.judge_documents(read_table(spark, tables_dir, "documents"), ["doc_id"])
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("row.doc_id", *counts, "base_failed", "kept", "host_rate")
+
+
+def quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document, learnt from two thirds of the labelled ones."""
+    held_out = id_remainder(3) == 1
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    scored = quality_neighbours.score_quality(docs, labels, ~held_out, ["doc_id"])
+    predicted = (F.col("quality_score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), predicted.alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document, learnt from three quarters of the labelled ones."""
+    held_out = id_remainder(4) == 2
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs, labels, ~held_out)
+    predicted = (F.col("toxicity") >= 0.3).cast("int")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"), "passages"
+    )
+
+
+def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    fingerprint = F.lower(F.lpad(F.hex("bits"), 16, "0"))
+    return found.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, and how well it matches."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, items)

@@ -8,7 +8,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,9 @@ ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "array<float>": pa.list_(pa.float32()),
+    "array<struct<item_id:bigint,score:double,position:int>>": pa.list_(
+        pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("position", pa.int32())])
+    ),
     "array<struct<start:int,end:int,score:double>>": pa.list_(
         pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
     ),
@@ -54,7 +57,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def id_remainder(divisor: int, column: str = "doc_id"):
+def id_remainder(divisor: int, column: str = "doc_id") -> Column:
     """crc32 of the id as text, modulo ``divisor``; deals rows into folds."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
 
@@ -97,3 +100,28 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(columns, names=[*keep, *results])
 
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, schema)
+
+
+#: Maps A-Z to lower case and ASCII white space, control characters and punctuation to spaces.
+PLAIN_BYTES = bytes(
+    c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)
+)
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Lower-case words without ASCII punctuation."""
+    return text.translate(PLAIN_BYTES).split()
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, size: int) -> DataFrame:
+    """doc_id, text and label (0 or 1) of at most ``size`` labelled documents.
+
+    The rows of ``labels`` where ``usable`` holds are taken in order of a hash
+    of their id, so every run takes the same ones. A row with a null label or
+    id is never taken.
+    """
+    order = [F.xxhash64("doc_id"), "doc_id", "label"]
+    usable_rows = labels.where(usable & F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    chosen = usable_rows.select("doc_id", F.col(label).cast("int").alias("label")).orderBy(*order).limit(size)
+    # ``size`` ids and labels at most.
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
