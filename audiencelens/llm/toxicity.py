@@ -176,7 +176,7 @@ def calibrate(model: ToxicPassages, sample: DataFrame) -> None:
     told = [sum(t for x in r["s"] if (t := model.surprise(r["n"], x["score"])) > least) for r in rows]
     x = np.stack([np.log1p(told), np.ones(len(rows))], 1)
     y, beta = np.array([r["label"] for r in rows], "f8"), np.array([1.0, -2.0])
-    for _ in range(50):  # Newton's method with a small penalty
+    for _ in range(50 if 0 < y.sum() < len(y) else 0):  # Newton's method with a small penalty
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         gradient = x.T @ (p - y) + 0.1 * beta
         beta = beta - np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(2), gradient)
