@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.llm import decontamination, pieces, quality_neighbours, quality_rules, simhash, token_counts, toxicity, warc
+from audiencelens.llm import decontamination, language_model, pieces, quality_neighbours, quality_rules, simhash, token_counts, toxicity, warc
 from audiencelens.llm.texts import id_remainder, read_table, tokenizer_file
 from audiencelens.plans.workspace import new_run_folder
 
@@ -82,3 +82,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, and how well it matches."""
     docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_leaks(docs, items)
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document, learnt from nine tenths of them."""
+    held_out = id_remainder(10) == 0
+    scores = language_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.withColumn("held_out", held_out)
