@@ -27,9 +27,14 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     docs = read_table(spark, tables_dir, "documents")
-    encoded = pieces.encode_texts(docs, tokenizer_file("piece_bpe_32k.model"))
+    return piece_digests(pieces.encode_texts(docs, tokenizer_file("piece_bpe_32k.model")))
+
+
+def piece_digests(encoded: DataFrame, *keep: str) -> DataFrame:
+    """Number of ids and digests of encoded documents, with the columns in ``keep``."""
     return encoded.select(
         "doc_id",
+        *keep,
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),

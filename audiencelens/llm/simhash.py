@@ -189,7 +189,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     at most ``max_bits`` (up to 4) differing bits, the document's own
     included. Null and empty texts have fingerprint 0 and are linked like any
     other. Equal fingerprints are grouped before the search, so copies cost
-    one row; repeated rows get the same result each.
+    one row; repeated rows get the same result each. A document without an id
+    belongs to its copies' group, or to none.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits has to be 0 to {MAX_BITS}")
@@ -199,6 +200,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
     prints = written(map_texts(docs, ["doc_id"], {"bits": "bigint"}, build), "fingerprints")
     groups = written(prints.groupBy("bits").agg(F.min("doc_id").alias("node")), "fingerprint-groups")
-    roots = components(similar_nodes(groups, max_bits))
+    roots = components(similar_nodes(groups.where("node IS NOT NULL"), max_bits))
     named = groups.join(roots, "node", "left").select("bits", F.coalesce("root", "node").alias("component_id"))
     return prints.join(named, "bits").select("doc_id", "bits", "component_id")
