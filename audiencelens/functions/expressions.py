@@ -35,6 +35,8 @@ def strict_cast(c: str | Column, type_name: str, what: str) -> Column:
     """
     c = col_(c)
     parsed = c.try_cast(type_name)
+    if type_name in ("int", "bigint"):  # a cast alone would accept spaces around the digits
+        parsed = F.when(c.rlike(r"^[+-]?[0-9]+$"), parsed)
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"invalid {what}: '"), c, F.lit("'"))),
@@ -73,8 +75,11 @@ def count_ratio(num: Column, den: Column) -> Column:
 
 
 def measure_ratio(num: str | Column, den: str | Column) -> Column:
-    """Quotient of two measures read as exact decimals, with 20 places."""
-    return exact(num) / exact(den)
+    """Quotient of two measures read as exact decimals, with 20 places.
+
+    A zero divisor fails the job, whatever the session's ANSI setting."""
+    zero = F.raise_error(F.lit(f"cannot divide by zero: {den}"))
+    return F.when(exact(den) == 0, zero).otherwise(F.try_divide(exact(num), exact(den)))
 
 
 def percent(part: Column, whole: Column, places: int = 2) -> Column:

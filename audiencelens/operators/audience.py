@@ -21,6 +21,7 @@ from audiencelens.functions.expressions import (
     COUNT_DECIMAL,
     count_ratio,
     exact,
+    month_from_text,
     month_index,
     percent,
     round_half_up,
@@ -159,11 +160,12 @@ def client_interest_reach_share(
 ) -> DataFrame:
     """Per client and month: listed customers reached by any interest, as a
     share of the list (the ceiling of every composition)."""
-    listed_events = events.select("client_id", "month_year", "customer_id").join(
+    reached = events.select("client_id", "month_year", "customer_id").distinct()
+    listed_events = reached.join(
         listed_pairs(audience_members), ["client_id", "customer_id"], "left_semi"
     )
     active = listed_events.groupBy("client_id", "month_year").agg(
-        F.count_distinct("customer_id").alias("active_customers")
+        F.count(F.lit(1)).alias("active_customers")
     )
     sizes = audience_list_sizes(audience_members, client_accounts).select("client_id", "list_size")
     return active.join(sizes, "client_id").select(
@@ -174,33 +176,112 @@ def client_interest_reach_share(
     )
 
 
+METRIC_COLUMNS = [
+    "client_id",
+    "_month",
+    "_year",
+    "month_year",
+    "interest_id",
+    "composition",
+    "index_value",
+    "ranking",
+    "percentile_ranking",
+]
+
+
 def client_metrics_rebuild(composition: DataFrame) -> DataFrame:
     """Each client's monthly metrics table: ranking by index within the
     client and month, and percentile 100 x (n - ranking) / n, where n counts
-    every interest of the client and month. Rows without an index get no
-    ranking and are left out.
+    every interest of the client and month. Rows without an index, where
+    every client's composition rounds to 0.00, rank last.
 
     The input holds one row per (client, interest, month), so a client's
     month has at most one row per interest: a plain window over it ranks in
     one pass, without joining counts back to the input, which would compute
     the whole composition twice.
     """
+    return with_ranking(composition).select(*METRIC_COLUMNS)
+
+
+def with_ranking(composition: DataFrame) -> DataFrame:
+    """Rows of composition_index with month, year, ranking and percentile."""
     by_group = Window.partitionBy("client_id", "month_year")
-    ranked = (
-        composition.withColumn("_n", F.count(F.lit(1)).over(by_group))
-        .withColumn("ranking", F.rank().over(by_group.orderBy(F.col("index_value").desc_nulls_last())))
-        .where(F.col("index_value").isNotNull())
+    ranking = F.rank().over(by_group.orderBy(F.col("index_value").desc_nulls_last()))
+    ranked = composition.withColumns({"_n": F.count(F.lit(1)).over(by_group), "ranking": ranking})
+    return ranked.withColumns(
+        {
+            "_month": F.month("month_year"),
+            "_year": F.year("month_year"),
+            "percentile_ranking": percent(F.col("_n") - F.col("ranking"), F.col("_n")),
+        }
+    ).drop("_n")
+
+
+def client_delivery_comparison(composition: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Delivered monthly metrics beside the ones rebuilt from interactions.
+
+    Of several deliveries for a client, month and interest the latest counts,
+    ties going to the greatest figures. Every key found on either side has a
+    row, for clients that have a delivery at all.
+    """
+    measures = ["customers", "composition", "index_value", "ranking", "percentile_ranking"]
+    short = {"index_value": "index", "percentile_ranking": "percentile"}
+    key = ["client_id", "month_year", "interest_id"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(
+            *key, *(F.col(m).alias(f"{name}_{short.get(m, m)}") for m in measures), F.lit(True).alias(f"_{name}")
+        )
+
+    latest = (
+        deliveries.withColumn("month_year", month_from_text("month_year"))
+        .groupBy(*key)
+        .agg(F.max(F.struct("delivered_at", *measures)).alias("last"))
+        .select(*key, "last.*")
     )
-    return ranked.select(
-        "client_id",
-        F.month("month_year").alias("_month"),
-        F.year("month_year").alias("_year"),
-        "month_year",
-        "interest_id",
-        "composition",
-        "index_value",
-        "ranking",
-        percent(F.col("_n") - F.col("ranking"), F.col("_n")).alias("percentile_ranking"),
+    audited = deliveries.select("client_id").distinct()
+    rebuilt = with_ranking(composition).join(audited, "client_id", "left_semi")
+    both = side(latest, "delivered").join(side(rebuilt, "rebuilt"), key, "full")
+    difference = lambda m: round_half_up(exact(f"delivered_{m}") - exact(f"rebuilt_{m}"), 2)
+    found_in = F.when(F.col("_rebuilt").isNull(), "delivered").when(F.col("_delivered").isNull(), "rebuilt")
+    return both.select(
+        *key,
+        found_in.otherwise("both").alias("found_in"),
+        "delivered_customers",
+        "rebuilt_customers",
+        "delivered_composition",
+        "rebuilt_composition",
+        difference("composition").alias("composition_diff"),
+        "delivered_index",
+        "rebuilt_index",
+        difference("index").alias("index_diff"),
+        "delivered_ranking",
+        "rebuilt_ranking",
+        "delivered_percentile",
+        "rebuilt_percentile",
+    )
+
+
+def industry_benchmark(composition: DataFrame, client_accounts: DataFrame) -> DataFrame:
+    """Mean composition of an industry's clients against that of all clients.
+
+    Clients without a row for an interest and month count as 0. Clients
+    without an industry count among all clients only.
+    """
+    key = ["interest_id", "month_year"]
+    accounts = client_accounts.select("client_id", "industry")
+    sizes = accounts.where("industry IS NOT NULL").groupBy("industry").agg(F.count(F.lit(1)).alias("clients"))
+    everyone = accounts.select(F.count(F.lit(1))).scalar()
+    per_industry = (
+        composition.join(accounts, "client_id").groupBy("industry", *key).agg(F.sum(exact("composition")).alias("total"))
+    )
+    overall = per_industry.groupBy(*key).agg((F.sum("total").cast("double") / everyone).alias("all_composition"))
+    mean = F.col("total").cast("double") / F.col("clients")
+    return (
+        per_industry.join(sizes, "industry")
+        .join(overall, key)
+        .select("industry", *key, "clients", mean.alias("composition"), "all_composition")
+        .withColumn("index_value", F.try_divide("composition", "all_composition"))
     )
 
 

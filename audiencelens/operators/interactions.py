@@ -66,8 +66,11 @@ def normalise_channel(c) -> F.Column:
 def first_delivery(valid: DataFrame) -> DataFrame:
     """One row per event_id: the valid copy with the earliest ingested_at
     (ties broken by the remaining columns), channel normalised and the
-    event's month added."""
-    best = valid.groupBy("event_id").agg(
+    event's month added.
+
+    Rows are dealt out by event first: the aggregate sorts its input, and this
+    way only once."""
+    best = valid.repartition("event_id").groupBy("event_id").agg(
         F.min(
             F.struct("ingested_at", "client_id", "customer_id", "interest_id", "event_time", "channel")
         ).alias("e")
@@ -142,10 +145,11 @@ def channel_mix(events: DataFrame) -> DataFrame:
 def monthly_interest_reach(events: DataFrame) -> DataFrame:
     """Per interest and month: events, distinct customers and clients.
 
-    Distinct counts are planned as an aggregation on (key, customer) first,
-    so even the hottest interest spreads over many tasks by customer."""
-    return events.groupBy("interest_id", "month_year").agg(
-        F.count(F.lit(1)).alias("interactions"),
+    Events are counted per client and customer first, so the distinct counts
+    see a smaller table and even the hottest interest spreads over many tasks."""
+    pairs = events.groupBy("interest_id", "month_year", "client_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("interest_id", "month_year").agg(
+        F.sum("n").alias("interactions"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("client_id").alias("clients"),
     )

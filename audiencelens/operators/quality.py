@@ -174,14 +174,6 @@ CLEANSING_COUNTS_SQL = FACT_VIEWS_SQL + """
 SELECT (SELECT COUNT(*) FROM typed) AS rows_before, (SELECT COUNT(*) FROM clean) AS rows_after
 """
 
-KEY_RECONCILIATION_SQL = FACT_VIEWS_SQL + """
-SELECT COUNT(DISTINCT m.interest_id) AS count_id_imetrics,
-       COUNT(DISTINCT d.id) AS count_id_imap,
-       CAST(COALESCE(SUM(CASE WHEN m.interest_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS not_in_imetrics,
-       CAST(COALESCE(SUM(CASE WHEN d.id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS not_in_imap
-FROM clean m FULL OUTER JOIN dim d ON m.interest_id = d.id
-"""
-
 RECORDS_PER_INTEREST_SQL = FACT_VIEWS_SQL + """
 SELECT d.id, COUNT(m.interest_id) AS total_record
 FROM dim d LEFT JOIN clean m ON d.id = m.interest_id

@@ -97,7 +97,7 @@ def leader_window_columns(
 ) -> DataFrame:
     """Moving average and previous-leader labels over a list of leaders.
 
-    Leaders are ordered by month then ``order_tiebreak``. The average covers
+    Leaders are ordered by month, ``order_tiebreak``, name and value. The average covers
     every leader row whose month lies from ``preceding_months`` calendar months
     before up to the row's month (a RANGE frame on a month index, so a
     missing month shortens the window instead of reaching further back).
@@ -105,7 +105,7 @@ def leader_window_columns(
     earlier as 'name: value'. The first two rows of each partition are
     dropped after the windows are computed.
     """
-    by_position = Window.partitionBy(*partition_cols).orderBy("month_year", order_tiebreak)
+    by_position = Window.partitionBy(*partition_cols).orderBy("month_year", order_tiebreak, name_col, value_col)
     by_month = (
         Window.partitionBy(*partition_cols)
         .orderBy(month_index("month_year"))

@@ -103,7 +103,7 @@ def interaction_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interaction_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "interaction_quarantine")
-    return jobs.load_interactions(spark, tables_dir, out).quarantine
+    return jobs.quarantine_interactions(spark, tables_dir, out)
 
 
 # ------------------------------------------------------------- part A
@@ -353,6 +353,15 @@ def composition_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def industry_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.industry_benchmark(composition_index(spark, tables_dir), clients(spark, tables_dir))
+
+
+def client_delivery_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deliveries = read_raw(spark, tables_dir, "metric_deliveries")
+    return audience.client_delivery_comparison(composition_index(spark, tables_dir), deliveries)
+
+
 def client_interest_reach_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.client_interest_reach_share(
         events(spark, tables_dir), members(spark, tables_dir), clients(spark, tables_dir)

@@ -14,7 +14,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,23 +72,25 @@ def load_interactions(spark: SparkSession, tables_dir: str, out_dir: str) -> Loa
     quarantine, and write one row per event (first delivery) partitioned by
     month."""
     raw = read_raw(spark, tables_dir, "interactions")
-    checked = interactions.with_reject_reason(
-        raw, read_raw(spark, tables_dir, "interest_map"), read_raw(spark, tables_dir, "client_accounts")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        save_table(checked.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine")
-        valid = checked.where(F.col("reason").isNull()).drop("reason")
-        save_table(interactions.first_delivery(valid), f"{out_dir}/events", partition_by=["month_year"])
-    finally:
-        checked.unpersist()
-    quarantined = spark.read.parquet(f"{out_dir}/quarantine").select(*QUARANTINE_COLUMNS)
-    return LoadedInteractions(_read(spark, f"{out_dir}/events", EVENTS), quarantined)
+    interest_map, clients = read_raw(spark, tables_dir, "interest_map"), read_raw(spark, tables_dir, "client_accounts")
+    events = interactions.clean_events(raw, interest_map, clients)
+    save_table(events, f"{out_dir}/events", partition_by=["month_year"])
+    return LoadedInteractions(
+        _read(spark, f"{out_dir}/events", EVENTS), quarantine_interactions(spark, tables_dir, out_dir)
+    )
+
+
+def quarantine_interactions(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write every raw interaction that fails validation, with its reason."""
+    names = ("interactions", "interest_map", "client_accounts")
+    save_table(interactions.quarantine(*(read_raw(spark, tables_dir, n) for n in names)), f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def _latest_version(spark: SparkSession, table_dir: str) -> int | None:
     """The number of the last committed version of the dimension table."""
     try:
-        return spark.read.parquet(table_dir).agg(F.max("version")).first()[0]
+        return spark.read.parquet(f"{table_dir}/commits").agg(F.max("version")).first()[0]
     except Exception as error:  # no version committed yet
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return None
@@ -111,8 +112,9 @@ def upsert_interest_map(spark: SparkSession, batch: DataFrame, table_dir: str) -
     id, the latest version winning, and commit it as the next version.
 
     Each version is a complete table written to its own folder, so readers
-    never see a half-written merge; a merge interrupted before its commit
-    leaves no data behind and is simply redone. Merging is idempotent and
+    never see a half-written merge. A version counts once its number is in the
+    table of commits, which is written last; what an interrupted merge left
+    behind is overwritten by the next one. Merging is idempotent and
     order-independent (see ``latest_interest_map``).
     """
     latest = _latest_version(spark, table_dir)
@@ -120,6 +122,7 @@ def upsert_interest_map(spark: SparkSession, batch: DataFrame, table_dir: str) -
     merged = latest_interest_map(batch if current is None else current.unionByName(batch))
     committed = 0 if latest is None else latest + 1
     save_table(merged, f"{table_dir}/version={committed}")
+    spark.range(committed, committed + 1).toDF("version").coalesce(1).write.mode("append").parquet(f"{table_dir}/commits")
     return _version(spark, table_dir, committed)
 
 
@@ -146,7 +149,16 @@ def _recorded_months(spark: SparkSession, path: str) -> set:
         return set()
 
 
-def append_metrics_by_month(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def _delivery_name(raw: DataFrame) -> str:
+    """A name for the files of a raw table, which changes with any of them."""
+    files = raw.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    return f"delivery{total or 0}"
+
+
+def append_metrics_by_month(
+    spark: SparkSession, tables_dir: str, out_dir: str, delivery: str | None = None
+) -> DataFrame:
     """Load clean facts into a month-partitioned table one month at a time.
 
     The raw table is not laid out by month, so it is cleansed and staged
@@ -157,16 +169,21 @@ def append_metrics_by_month(spark: SparkSession, tables_dir: str, out_dir: str)
     a completed staging, skips recorded months and reloads any other month
     from scratch, so no row is lost or doubled. Rows without a month never
     enter.
+
+    Staging and progress belong to one delivery, named by ``delivery`` or else
+    after the raw files. A later delivery replaces the months it holds, adds
+    new ones and leaves other months as they are.
     """
-    staged, staged_done = f"{out_dir}/staged", f"{out_dir}/staged_done"
-    target, progress = f"{out_dir}/clean", f"{out_dir}/progress"
+    raw = read_raw(spark, tables_dir, "interest_metrics")
+    delivery = delivery or _delivery_name(raw)
+    staged, staged_done = f"{out_dir}/staged/{delivery}", f"{out_dir}/staged_done/{delivery}"
+    target, progress = f"{out_dir}/clean", f"{out_dir}/progress/{delivery}"
     try:
         spark.read.parquet(staged_done).count()
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
-        clean = cleansing.clean_metrics(read_raw(spark, tables_dir, "interest_metrics"))
-        save_table(clean, staged, partition_by=["month_year"])
+        save_table(cleansing.clean_metrics(raw), staged, partition_by=["month_year"])
         spark.createDataFrame([(True,)], "staged boolean").write.mode("overwrite").parquet(staged_done)
     facts = _read(spark, staged, INTEREST_METRICS_TYPED)
     months = [r[0] for r in facts.select("month_year").distinct().orderBy("month_year").collect()]

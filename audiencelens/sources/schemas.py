@@ -75,7 +75,22 @@ CLIENT_ACCOUNTS = T.StructType(
     ]
 )
 
+METRIC_DELIVERIES = T.StructType(
+    [
+        T.StructField("client_id", T.LongType()),
+        T.StructField("month_year", T.StringType()),
+        T.StructField("interest_id", T.LongType()),
+        T.StructField("customers", T.LongType()),
+        T.StructField("composition", T.DoubleType()),
+        T.StructField("index_value", T.DoubleType()),
+        T.StructField("ranking", T.IntegerType()),
+        T.StructField("percentile_ranking", T.DoubleType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+    ]
+)
+
 RAW_SCHEMAS = {
+    "metric_deliveries": METRIC_DELIVERIES,
     "interest_metrics": INTEREST_METRICS_RAW,
     "interest_map": INTEREST_MAP,
     "interactions": INTERACTIONS,
