@@ -28,6 +28,8 @@ LIMITS = {
 }
 #: A host is suspect if more than this share of its documents fails.
 SUSPECT_RATE = 0.5
+#: Verdicts of at most this many hosts are sent to every executor.
+BROADCAST_HOSTS = 100_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -132,6 +134,9 @@ def judge_documents(docs: DataFrame, keep: list[str], host: str = "source") -> D
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = flat.withColumns({"base_failed": base, "over_usual": over_limits(0), "over_strict": over_limits(1)})
     measured = written(judged, "quality-rules")
-    joined = measured.join(host_verdicts(measured, "host"), F.col("host").eqNullSafe(F.col("verdict_host")), "left")
+    verdicts = written(host_verdicts(measured, "host"), "host-verdicts")
+    if verdicts.count() <= BROADCAST_HOSTS:  # else the documents are shuffled by host
+        verdicts = F.broadcast(verdicts)
+    joined = measured.join(verdicts, F.col("host").eqNullSafe(F.col("verdict_host")), "left")
     missed = F.col("over_usual") | (F.col("suspect") & F.col("over_strict"))
     return joined.withColumn("kept", ~(F.col("base_failed") | missed)).drop("host", "verdict_host", "over_usual", "over_strict", "suspect")
