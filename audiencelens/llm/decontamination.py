@@ -64,8 +64,8 @@ class SeedIndex:
             self.seeds[length] = hashes, places, likely
 
     def hits(self, text: np.ndarray) -> np.ndarray:
-        """Rows (item, start in the text that puts the item's first word there)."""
-        found = [np.zeros((0, 2), np.int64)]
+        """Rows (item, start in the text that puts the item's first word there, the seed's place)."""
+        found = [np.zeros((0, 3), np.int64)]
         for length, (hashes, places, likely) in self.seeds.items():
             if len(text) < length:
                 continue
@@ -75,7 +75,8 @@ class SeedIndex:
             many = last - first
             rows = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
             item, offset = places[rows].T
-            found.append(np.stack([item, np.repeat(at, many) - offset], axis=1))
+            seed = np.repeat(at, many)
+            found.append(np.stack([item, seed - offset, seed], axis=1))
         return np.concatenate(found)
 
 
@@ -114,21 +115,24 @@ def leaks_in(texts: list[np.ndarray], index: SeedIndex) -> Iterator[tuple[int, i
         return
     sizes = np.array([len(w) for w in index.words])
     margin = sizes[hits[:, 0]] // 4 + 3
-    # Seeds at nearly the same place share a window, which reaches a margin further on both sides.
-    place = np.unique(np.stack([hits[:, 0], hits[:, 1] // margin], axis=1), axis=0)
+    # A match belongs to the text that holds its seed, even if the item would begin or end outside.
+    owner = np.searchsorted(starts, hits[:, 2], "right") - 1
+    # Seeds at nearly the same place of a text share a window, which reaches a margin further on both sides.
+    place = np.unique(np.stack([hits[:, 0], owner, (hits[:, 1] - starts[owner]) // margin], axis=1), axis=0)
     for item in np.unique(place[:, 0]):
         width = sizes[item] // 4 + 3
-        first = place[place[:, 0] == item, 1] * width - width
+        _, owners, first = place[place[:, 0] == item].T
+        first = first * width - width
         reach = np.arange(sizes[item] + 3 * width)
         best: dict[int, tuple[float, int]] = {}
         for begin in range(0, len(first), MAX_WINDOWS):
-            at = first[begin : begin + MAX_WINDOWS]
-            windows = joined[np.clip(at[:, None] + reach, 0, len(joined) - 1)]
-            middle = np.clip(at + len(reach) // 2, 0, len(joined) - 1)
-            text = np.searchsorted(starts, middle, "right") - 1
+            at, text = first[begin : begin + MAX_WINDOWS], owners[begin : begin + MAX_WINDOWS]
+            within = at[:, None] + reach
+            inside = (within >= 0) & (within < lengths[text][:, None])
+            windows = np.where(inside, joined[np.where(inside, within + starts[text][:, None], 0)], UNKNOWN)
             for score, number, where in zip(align(index.words[item], windows), text, at):
                 if score >= LEAST_SCORE and score > best.get(number, (0.0, 0))[0]:
-                    best[number] = score, max(int(where - starts[number]), 0)
+                    best[number] = score, max(int(where), 0)
         yield from ((number, item, score, where) for number, (score, where) in best.items())
 
 

@@ -59,3 +59,16 @@ def test_items_in_blocks_give_the_same_leaks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SEED_BITS", 8.0)
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()}
     assert found == {(i, i) for i in range(20)}
+
+
+def test_cut_items_belong_to_the_text_that_holds_them():
+    item = [b"word%d" % i for i in range(38)]
+    index = decontamination.SeedIndex([(7, item)], {}, 1_000_000)
+    gap, other = np.zeros(1, np.int64), np.zeros(60, np.int64)
+    late, early = (np.concatenate(x) for x in ((index.words[0][19:], other), (other, index.words[0][:19])))
+    for cut in (late, early):
+        alone = [found[1:] for found in decontamination.leaks_in([cut], index)]
+        assert len(alone) == 1
+        for n in range(40, 60):
+            found = list(decontamination.leaks_in([other[:n], gap, cut, gap, other], index))
+            assert [(f[0], f[1:]) for f in found] == [(2, alone[0])]
