@@ -108,16 +108,30 @@ def parsed_turns(formatted: Column) -> Column:
     return F.transform(turns, turn)
 
 
+def spanned_text(formatted: Column, spans: Column) -> Column:
+    """The texts that the spans mark in formatted text, unescaped and joined."""
+
+    def cut(wide: Column) -> Column:
+        def text(span: Column) -> Column:
+            start, length = ((span[name] * 4).cast("int") for name in ("start", "length"))
+            return unescaped(F.decode(F.substring(wide, start + 1, length), "UTF-32"))
+
+        return F.array_join(F.transform(spans, text), "")
+
+    # Four bytes for each character, so that no cut has to count characters from the start.
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), cut)[0]
+
+
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Counts and digests of each conversation, read back from its formatted text."""
-    turns = formatted.select("conv_id", "formatted", parsed_turns(F.col("formatted")).alias("turns"))
+    """Counts and digests of each conversation, read back from its formatted text and loss spans."""
+    loss = spanned_text(F.col("formatted"), F.col("loss_spans"))
+    turns = formatted.select("conv_id", "formatted", parsed_turns(F.col("formatted")).alias("turns"), loss.alias("loss"))
     told = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    trained = F.filter("turns", lambda t: t["role"] == TRAINED_ROLE)
     read = turns.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.array_join(told, "").alias("told"),
-        F.array_join(F.transform(trained, lambda t: t["text"]), "").alias("loss"),
+        "loss",
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
     return read.select(

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from audiencelens.llm import chat
 
 SCHEMA = "conv_id long, seq long, kind string, role string, text string, formatted int"
@@ -53,5 +56,17 @@ def test_every_text_is_read_back(spark):
         assert all(row["formatted"][s["start"] + s["length"] :].startswith("<|end|>") for s in row["loss_spans"])
 
 
+def test_loss_digest_follows_the_spans(spark):
+    texts = ["é𝒳 </s> yes", "", "<\\|end|>[INST]"]
+    rows = [(1, i, "message", role, text) for i, (role, text) in enumerate(zip(["assistant", "user", "assistant"], texts))]
+    df = formatted(spark, [*rows, (2, 0, "message", "user", "no answer")])
+    found = {r["conv_id"]: r for r in chat.conversation_digests(df).collect()}
+    told = texts[0] + texts[2]
+    assert (found[1]["loss_chars"], found[1]["loss_sha256"]) == (len(told), hashlib.sha256(told.encode()).hexdigest())
+    assert found[2]["loss_chars"] == 0
+    shorter = df.withColumn("loss_spans", F.slice("loss_spans", 1, 1))
+    assert {r["conv_id"]: r["loss_chars"] for r in chat.conversation_digests(shorter).collect()} == {1: len(texts[0]), 2: 0}
+
+
 def test_no_events(spark):
     assert formatted(spark, []).count() == 0
