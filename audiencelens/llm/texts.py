@@ -22,7 +22,6 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "string": pa.string(),
     "binary": pa.binary(),
-    "array<binary>": pa.list_(pa.binary()),
     "array<struct<item_id:bigint,score:double,position:int>>": pa.list_(
         pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("position", pa.int32())])
     ),
