@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.llm import decontamination, language_model, pieces, quality_neighbours, quality_rules, simhash, token_counts, toxicity, warc
+from audiencelens.llm import decontamination, language_model, pieces, quality_neighbours, quality_rules, simhash, token_counts, toxicity, warc, whitening
 from audiencelens.llm.texts import id_remainder, read_table, tokenizer_file
 from audiencelens.plans.workspace import new_run_folder
 
@@ -94,3 +94,8 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = id_remainder(10) == 0
     scores = language_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's coordinates on the 32 main components, at unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
