@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.llm import decontamination, language_model, pieces, quality_neighbours, quality_rules, simhash, token_counts, toxicity, warc, whitening
+from audiencelens.llm import decontamination, language_model, personal_data, pieces, quality_neighbours, quality_rules, simhash, token_counts, toxicity, warc, whitening
 from audiencelens.llm.texts import id_remainder, read_table, tokenizer_file
 from audiencelens.plans.workspace import new_run_folder
 
@@ -99,3 +99,9 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's coordinates on the 32 main components, at unit variance."""
     return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: what strict patterns find, and all spans with those that a classifier adds."""
+    docs = read_table(spark, tables_dir, "documents")
+    return personal_data.span_digests(personal_data.find_personal_data(docs, ["doc_id"]), "doc_id")

@@ -25,6 +25,9 @@ ARROW_TYPES = {
     "array<struct<item_id:bigint,score:double,position:int>>": pa.list_(
         pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("position", pa.int32())])
     ),
+    "array<struct<kind:string,start:int,end:int>>": pa.list_(
+        pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    ),
     "array<struct<start:int,end:int,score:double>>": pa.list_(
         pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
     ),
