@@ -335,8 +335,40 @@ def client_leader_rolling_average(
     )
 
 
+def client_scorecard(events: DataFrame, list_sizes: DataFrame, reach_share: DataFrame, metrics: DataFrame) -> DataFrame:
+    """One row per client and month with events: list size, reach, number of
+    interests and the one with the greatest index (then composition, then the
+    smallest id). Months without a client's customers have zeros."""
+    months = events.select(F.sort_array(F.collect_set("month_year"))).scalar()
+    grid = list_sizes.select("client_id", "client_name", "list_size", F.explode(months).alias("month_year"))
+    best = F.max(F.struct("index_value", "composition", (-F.col("interest_id")).alias("id")))
+    interests = metrics.groupBy("client_id", "month_year").agg(F.count(F.lit(1)).alias("interests"), best.alias("best"))
+    key = ["client_id", "month_year"]
+    return grid.join(reach_share, key, "left").join(interests, key, "left").select(
+        "client_id",
+        "client_name",
+        "month_year",
+        "list_size",
+        F.coalesce("active_customers", F.lit(0)).alias("active_customers"),
+        F.coalesce("reach_pct", F.lit(0.0)).alias("reach_pct"),
+        F.coalesce("interests", F.lit(0)).alias("interests"),
+        (-F.col("best.id")).alias("top_interest_id"),
+    )
+
+
 # Independent SQL statements (DuckDB dialect) over the raw tables.
 
+LATEST_SQL = """latest AS (
+  SELECT id, interest_name FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY
+      COALESCE(last_modified, created_at) DESC, interest_name DESC NULLS LAST,
+      NULLIF(interest_summary, '') DESC NULLS LAST, created_at DESC NULLS LAST,
+      last_modified DESC NULLS LAST) AS r
+    FROM interest_map
+  ) WHERE r = 1
+)
+"""
+
 _AUDIENCE_SQL = """, sizes AS (
   SELECT c.client_id, c.client_name, COUNT(DISTINCT a.customer_id) AS list_size
   FROM client_accounts c LEFT JOIN audience_members a ON a.client_id = c.client_id
@@ -365,16 +397,7 @@ _AUDIENCE_SQL = """, sizes AS (
               COUNT(*) OVER (PARTITION BY client_id, month_year) AS n
     FROM ci
   )
-), latest AS (
-  SELECT id, interest_name FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY
-      COALESCE(last_modified, created_at) DESC, interest_name DESC NULLS LAST,
-      NULLIF(interest_summary, '') DESC NULLS LAST, created_at DESC NULLS LAST,
-      last_modified DESC NULLS LAST) AS r
-    FROM interest_map
-  ) WHERE r = 1
-)
-"""
+), """ + LATEST_SQL
 
 AUDIENCE_LIST_SIZES_SQL = EVENT_VIEWS_SQL + _AUDIENCE_SQL + "SELECT * FROM sizes"
 
@@ -393,6 +416,22 @@ SELECT r.client_id, r.month_year, r.interest_id, l.interest_name, r.index_value,
 FROM rebuilt r LEFT JOIN latest l ON l.id = r.interest_id WHERE r.ranking <= 10
 """
 
+CLIENT_MONTHLY_REPORT_SQL = EVENT_VIEWS_SQL + _AUDIENCE_SQL + """
+, active AS (
+  SELECT client_id, month_year, COUNT(DISTINCT customer_id) AS active_customers FROM counted GROUP BY 1, 2
+), best AS (
+  SELECT client_id, month_year, COUNT(*) AS interests,
+    FIRST(interest_id ORDER BY index_value DESC NULLS LAST, composition DESC, interest_id) AS top_interest_id
+  FROM rebuilt GROUP BY 1, 2
+)
+SELECT s.client_id, s.client_name, m.month_year, s.list_size, COALESCE(active_customers, 0) AS active_customers,
+  COALESCE(CAST((20000 * active_customers + s.list_size) // (2 * s.list_size) AS DOUBLE) / 100, 0) AS reach_pct,
+  COALESCE(interests, 0) AS interests, top_interest_id
+FROM sizes s CROSS JOIN (SELECT DISTINCT month_year FROM events) m
+LEFT JOIN active a ON a.client_id = s.client_id AND a.month_year = m.month_year
+LEFT JOIN best b ON b.client_id = s.client_id AND b.month_year = m.month_year
+"""
+
 CLIENT_VOLATILE_INTERESTS_SQL = EVENT_VIEWS_SQL + _AUDIENCE_SQL + """
 SELECT client_id, interest_id, std_deviation, rec_count FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY client_id ORDER BY std_deviation DESC NULLS LAST, interest_id) AS pos

@@ -86,6 +86,12 @@ def first_rows_per_group(df: DataFrame, group_cols: list[str], order: list[Colum
     return df.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= k).drop("_pos")
 
 
+def top_rows_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int, rank_col: str) -> DataFrame:
+    """The first k rows of each group in a total order, numbered from 1 in ``rank_col``."""
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
 def leader_window_columns(
     leaders: DataFrame,
     partition_cols: list[str],

@@ -20,13 +20,17 @@ from audiencelens.operators import (
     dimension,
     interactions,
     leaderboard,
+    members as member_analyses,
+    overlap,
     quality,
+    reach,
     segments,
+    trends,
 )
 from audiencelens.plans import jobs
 from audiencelens.plans.workspace import new_run_folder, shared_folder
 from audiencelens.sources.schemas import EVENTS
-from audiencelens.sources.tables import read_raw
+from audiencelens.sources.tables import read_raw, read_saved, save_table
 from audiencelens.streaming import interactions as streams
 
 # ---------------------------------------------------------------- inputs
@@ -72,6 +76,17 @@ def rebuilt_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.client_metrics_rebuild(composition_index(spark, tables_dir))
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """The same rows written to a new folder and read back, for analyses that scan them several times."""
+    path = new_run_folder(df.sparkSession, job)
+    save_table(df, path)
+    return read_saved(df.sparkSession, path, df.schema)
+
+
+def audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return saved(overlap.audiences(events(spark, tables_dir)), "audiences")
+
+
 # ------------------------------------------------------ cleansing (jobs)
 
 
@@ -97,6 +112,10 @@ def monthly_interest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.monthly_interest_report(spark, tables_dir, new_run_folder(spark, "monthly_interest_report"))
 
 
+def client_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.client_monthly_report(spark, tables_dir, new_run_folder(spark, "client_monthly_report"))
+
+
 def interaction_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.load_interactions(spark, tables_dir, new_run_folder(spark, "interaction_load")).events
 
@@ -243,6 +262,10 @@ def composition_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.composition_change(clean(spark, tables_dir))
 
 
+def interest_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.interest_trends(clean(spark, tables_dir))
+
+
 def interest_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_folder(spark)  # the profile is checkpointed there
     return clusters.interest_profile_clusters(clean(spark, tables_dir), latest_names(spark, tables_dir))
@@ -386,6 +409,37 @@ def client_leader_rolling_average(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+# ------------------------------------------------------- customers
+
+
+def interest_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overlap.interest_overlap(audiences(spark, tables_dir))
+
+
+def customer_next_interests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    had = audiences(spark, tables_dir)
+    pairs = saved(overlap.interest_overlap(had), "interest_overlap")
+    return overlap.customer_next_interests(had, pairs, latest_names(spark, tables_dir))
+
+
+def client_reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listed = members(spark, tables_dir)
+    customers = saved(reach.reached_interests(events(spark, tables_dir), listed), "reached_interests")
+    return reach.client_reach_plan(customers, audience.audience_list_sizes(listed, clients(spark, tables_dir)))
+
+
+def joining_last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return member_analyses.joining_last_touch(events(spark, tables_dir), members(spark, tables_dir))
+
+
+def member_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return member_analyses.member_activity_profile(events(spark, tables_dir), members(spark, tables_dir))
+
+
+def lookalike_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return member_analyses.lookalike_customers(audiences(spark, tables_dir), members(spark, tables_dir))
+
+
 # ----------------------------------------------------------- streams
 
 

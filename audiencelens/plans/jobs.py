@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.operators import cleansing, coverage, interactions, leaderboard, quality, segments
+from audiencelens.operators import audience, cleansing, coverage, interactions, leaderboard, quality, segments
 from audiencelens.operators.dimension import latest_interest_map
 from audiencelens.sources.schemas import EVENTS, INTEREST_MAP, INTEREST_METRICS_TYPED, INTERACTIONS
 from audiencelens.sources.tables import read_raw, save_table
@@ -269,3 +269,43 @@ def monthly_interest_report(spark: SparkSession, tables_dir: str, out_dir: str)
         analyses,
     )
     return top
+
+
+def client_monthly_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Load the raw interactions and the current dimension once, write every
+    per-client analysis from the saved tables and return a scorecard.
+
+    Interactions are validated and deduplicated only by the load; rejected ones
+    go to the quarantine. The composition, which most analyses need, is written
+    first and read back. The scorecard has a row for every client and every month
+    with events. A rerun into the same folder replaces every table.
+    """
+    loaded, _ = _run_concurrently(
+        lambda: load_interactions(spark, tables_dir, f"{out_dir}/interactions"),
+        lambda: save_table(
+            latest_interest_map(cleansing.clean_interest_map(read_raw(spark, tables_dir, "interest_map"))), f"{out_dir}/interest_map"
+        ),
+    )
+    events, names = loaded.events, _read(spark, f"{out_dir}/interest_map", INTEREST_MAP)
+    members, clients = read_raw(spark, tables_dir, "audience_members"), read_raw(spark, tables_dir, "client_accounts")
+    analyses = f"{out_dir}/analyses"
+    save_concurrently(
+        {
+            "audience_list_sizes": audience.audience_list_sizes(members, clients),
+            "client_metrics_rebuild": audience.client_metrics_rebuild(audience.composition_index(events, members, clients)),
+            "client_interest_reach_share": audience.client_interest_reach_share(events, members, clients),
+            "non_member_interactions": interactions.non_member_interactions(events, members),
+        },
+        analyses,
+    )
+    metrics = spark.read.parquet(f"{analyses}/client_metrics_rebuild")
+    save_concurrently(
+        {
+            "client_top_interests": audience.client_top_interests(metrics, names),
+            "client_volatile_interests": audience.client_volatile_interests(metrics),
+            "client_leader_rolling_average": audience.client_leader_rolling_average(metrics, names),
+        },
+        analyses,
+    )
+    sizes, share = (spark.read.parquet(f"{analyses}/{name}") for name in ("audience_list_sizes", "client_interest_reach_share"))
+    return audience.client_scorecard(events, sizes, share, metrics)
