@@ -16,7 +16,7 @@ MEASURE_DECIMAL = "decimal(18,6)"
 # Whole numbers (rankings, counts) as exact decimals.
 COUNT_DECIMAL = "decimal(20,0)"
 
-MONTH_TEXT_PATTERN = r"^[0-9]{1,2}-[0-9]{4}$"
+MONTH_TEXT_PATTERN = r"^[0-9]{1,2}-[0-9]{4}\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -36,7 +36,7 @@ def strict_cast(c: str | Column, type_name: str, what: str) -> Column:
     c = col_(c)
     parsed = c.try_cast(type_name)
     if type_name in ("int", "bigint"):  # a cast alone would accept spaces around the digits
-        parsed = F.when(c.rlike(r"^[+-]?[0-9]+$"), parsed)
+        parsed = F.when(c.rlike(r"^[+-]?[0-9]+\z"), parsed)
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"invalid {what}: '"), c, F.lit("'"))),

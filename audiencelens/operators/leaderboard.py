@@ -19,7 +19,7 @@ from audiencelens.operators.cleansing import (
     TYPED_METRICS_SQL,
 )
 from audiencelens.operators.coverage import prune_sparse
-from audiencelens.operators.ranking import leader_window_columns, rank_at_most
+from audiencelens.operators.ranking import leader_window_columns, rank_at_most, rank_by_ranges
 
 OUTPUT = ["interest_id", "interest_name", "month_year", "index_compo", "rank_num"]
 
@@ -44,14 +44,11 @@ def named_ratios(clean: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def ranked_composition(clean: DataFrame, dim: DataFrame) -> DataFrame:
-    """Every distinct named fact ranked within its month on the ratio.
+    """Every distinct named fact ranked within its month on the unrounded ratio.
 
-    The unrounded ratio rarely repeats, so counting rows per value first
-    would save no sorting; a plain RANK() window ranks the facts in one pass
-    instead of computing them twice to join counts back.
-    """
-    by_month = Window.partitionBy("month_year").orderBy(F.col("ratio").desc())
-    return named_ratios(clean, dim).withColumn("rank_num", F.rank().over(by_month)).select(*OUTPUT)
+    Ratios are sorted within ranges of a hundredth, so no task holds a whole
+    month. The facts are read twice, but shuffled once."""
+    return rank_by_ranges(named_ratios(clean, dim), ["month_year"], "ratio", 0.01, "rank_num").select(*OUTPUT)
 
 
 def monthly_top_interests(clean: DataFrame, dim: DataFrame, k: int = 10) -> DataFrame:

@@ -88,12 +88,13 @@ def customer_next_interests(audiences: DataFrame, overlap: DataFrame, latest_map
     dropped with it, which saves a join. Rows are dealt out by customer first:
     while the pairs are few enough to broadcast, all that follows stays in place.
     """
-    links = overlap.select("interest_a", "interest_b", F.col("jaccard").cast("decimal(9,6)").alias("jaccard"))
+    # Similarities have six places; as whole millionths they add up exactly and fast.
+    links = overlap.select("interest_a", "interest_b", F.round(F.col("jaccard") * 1_000_000).cast("bigint").alias("jaccard"))
     back = links.select(F.col("interest_b").alias("interest_a"), F.col("interest_a").alias("interest_b"), "jaccard")
     both_ways = links.unionByName(back).toDF("interest_id", "other", "jaccard")
     had = audiences.repartition("customer_id")
     scored = had.join(both_ways, "interest_id").select("customer_id", F.col("other").alias("interest_id"), "jaccard", F.lit(False).alias("had"))
-    own = had.select("customer_id", "interest_id", F.lit(None).cast("decimal(9,6)").alias("jaccard"), F.lit(True).alias("had"))
+    own = had.select("customer_id", "interest_id", F.lit(None).cast("bigint").alias("jaccard"), F.lit(True).alias("had"))
     totals = (
         scored.unionByName(own)
         .groupBy("customer_id", "interest_id")
@@ -103,7 +104,7 @@ def customer_next_interests(audiences: DataFrame, overlap: DataFrame, latest_map
     best = top_rows_per_group(totals, ["customer_id"], [F.col("score").desc(), F.col("interest_id")], k, "rank_num")
     names = latest_map.select(F.col("id").alias("interest_id"), "interest_name")
     return best.join(names, "interest_id", "left").select(
-        "customer_id", "rank_num", "interest_id", "interest_name", F.col("score").cast("double").alias("score")
+        "customer_id", "rank_num", "interest_id", "interest_name", (F.col("score") / 1_000_000).alias("score")
     )
 
 

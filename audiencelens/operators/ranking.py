@@ -1,17 +1,19 @@
 """Ranking, top-k and calendar-window building blocks.
 
-Two ways to rank rows within a group, chosen by what the caller keeps:
+Three ways to rank rows within a group, chosen by what the caller keeps:
 
 * ``rank_by_counting`` ranks every row. It counts rows per (group, value)
   with a map-side-combined aggregation, runs the window over the distinct
   values only and joins the ranks back. A month-partitioned window over all
   rows would put a whole month into one task; here the window sees one row
   per distinct value, and the join back is against that small table.
+* ``rank_by_ranges`` ranks every row too, for values that rarely repeat: it
+  sorts them within ranges and adds the number of rows in higher ranges.
 * ``rank_at_most`` keeps only ranks up to k. A rank filter directly above
   the window lets Catalyst insert ``WindowGroupLimit`` on both sides of the
   shuffle, so only the top rows of each input partition move.
 
-Both give SQL ``RANK()`` semantics: 1 + the number of rows in the group with
+All give SQL ``RANK()`` semantics: 1 + the number of rows in the group with
 a strictly better value, so ties share a rank and leave a gap.
 """
 
@@ -60,6 +62,27 @@ def rank_by_counting(
     return df.join(ranked, [*group_cols, value_col])
 
 
+def rank_by_ranges(df: DataFrame, group_cols: list[str], value_col: str, width: float, rank_col: str) -> DataFrame:
+    """Add ``rank_col`` (int): RANK() within the group by descending value.
+
+    Rows are counted by value and values are sorted within ranges of ``width``;
+    the sizes of the higher ranges give each one its first rank. No task sorts a
+    whole group, and equal values always fall into the same range."""
+    in_range = [*group_cols, "_range"]
+    values = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_rows"))
+    values = values.withColumn("_range", F.floor(F.col(value_col) / F.lit(width)))
+    above = lambda keys, order: F.coalesce(
+        F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    sizes = values.groupBy(*in_range).agg(F.sum("_rows").alias("_rows"))
+    firsts = sizes.select(*in_range, above(group_cols, "_range").alias("_first"))
+    within = values.select(*in_range, value_col, above(in_range, value_col).alias("_above"))
+    ranks = within.join(firsts, in_range).select(
+        *group_cols, value_col, (F.col("_first") + F.col("_above") + 1).cast("int").alias(rank_col)
+    )
+    return df.join(ranks, [*group_cols, value_col])
+
+
 def rank_at_most(
     df: DataFrame,
     group_cols: list[str],

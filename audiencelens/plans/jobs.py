@@ -139,14 +139,14 @@ def load_interest_map_by_year(spark: SparkSession, tables_dir: str, table_dir: s
     return current
 
 
-def _recorded_months(spark: SparkSession, path: str) -> set:
-    """Months listed in a progress table; none when it was never written."""
+def _recorded(spark: SparkSession, path: str) -> list:
+    """Rows of a progress table; none when it was never written."""
     try:
-        return {r[0] for r in spark.read.parquet(path).select("month_year").collect()}
+        return spark.read.parquet(path).collect()
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
-        return set()
+        return []
 
 
 def _delivery_name(raw: DataFrame) -> str:
@@ -170,24 +170,29 @@ def append_metrics_by_month(
     from scratch, so no row is lost or doubled. Rows without a month never
     enter.
 
-    Staging and progress belong to one delivery, named by ``delivery`` or else
-    after the raw files. A later delivery replaces the months it holds, adds
-    new ones and leaves other months as they are.
+    Loads are numbered. A load that was stopped goes on if the same delivery
+    comes again (named by ``delivery`` or else after the raw files); otherwise a
+    new load starts. It replaces the months it holds, adds new ones and leaves
+    other months as they are, so the last delivery always wins.
     """
     raw = read_raw(spark, tables_dir, "interest_metrics")
     delivery = delivery or _delivery_name(raw)
-    staged, staged_done = f"{out_dir}/staged/{delivery}", f"{out_dir}/staged_done/{delivery}"
-    target, progress = f"{out_dir}/clean", f"{out_dir}/progress/{delivery}"
-    try:
-        spark.read.parquet(staged_done).count()
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
+    target, begun, ended = f"{out_dir}/clean", f"{out_dir}/loads_begun", f"{out_dir}/loads_ended"
+    last = max(_recorded(spark, begun), default=None)
+    if last and last["delivery"] == delivery and last["load"] not in {row["load"] for row in _recorded(spark, ended)}:
+        load = last["load"]
+    else:
+        load = last["load"] + 1 if last else 0
+        spark.createDataFrame([(load, delivery)], "load long, delivery string").write.mode("append").parquet(begun)
+    staged, staged_done, progress = (f"{out_dir}/{name}/load{load}" for name in ("staged", "staged_done", "progress"))
+    if not _recorded(spark, staged_done):
         save_table(cleansing.clean_metrics(raw), staged, partition_by=["month_year"])
         spark.createDataFrame([(True,)], "staged boolean").write.mode("overwrite").parquet(staged_done)
     facts = _read(spark, staged, INTEREST_METRICS_TYPED)
     months = [r[0] for r in facts.select("month_year").distinct().orderBy("month_year").collect()]
-    done = _recorded_months(spark, progress)
+    done = {row["month_year"] for row in _recorded(spark, progress)}
+    # Without any month, the table still exists and is empty.
+    facts.limit(0).write.mode("append").partitionBy("month_year").parquet(target)
     for month in months:
         if month in done:
             continue
@@ -199,6 +204,7 @@ def append_metrics_by_month(
             .parquet(target)
         )
         spark.createDataFrame([(month,)], "month_year date").write.mode("append").parquet(progress)
+    spark.createDataFrame([(load,)], "load long").write.mode("append").parquet(ended)
     return _read(spark, target, INTEREST_METRICS_TYPED)
 
 

@@ -27,12 +27,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audiencelens.operators import audience, interactions
-from audiencelens.sources.schemas import EVENTS, INTERACTIONS
+from audiencelens.sources.schemas import EVENTS, INTERACTIONS, RAW_SCHEMAS
 from audiencelens.sources.tables import read_raw
 
 EVENT_LOG = T.StructType(
@@ -188,5 +189,12 @@ def run_to_end(spark: SparkSession, source: str, tables_dir: str, out_dir: str,
 
 
 def read_maintained(spark: SparkSession, out_dir: str, name: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/{name}").select(*columns)
-
+    """The maintained table, which is empty while no valid event has come."""
+    static = {table: spark.createDataFrame([], schema) for table, schema in RAW_SCHEMAS.items()}
+    none = VIEWS[name](spark.createDataFrame([], EVENTS), static).select(*columns)
+    try:
+        return spark.read.schema(none.schema).parquet(f"{out_dir}/{name}").select(*columns)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], none.schema)
