@@ -93,7 +93,7 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of each document, learnt from nine tenths of them."""
     held_out = id_remainder(10) == 0
     scores = language_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
-    return scores.withColumn("held_out", held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
