@@ -36,8 +36,13 @@ def keep_rule_abiding(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies.
+
+    Rows that repeat an id and its text leave one."""
     groups = simhash.near_duplicates(docs)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    docs = once.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
