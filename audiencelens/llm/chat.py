@@ -111,10 +111,13 @@ def parsed_turns(formatted: Column) -> Column:
 def spanned_text(formatted: Column, spans: Column) -> Column:
     """The texts that the spans mark in formatted text, unescaped and joined."""
 
+    mark = F.lit(b"\x00\x00\xfe\xff")
+
     def cut(wide: Column) -> Column:
         def text(span: Column) -> Column:
             start, length = ((span[name] * 4).cast("int") for name in ("start", "length"))
-            return unescaped(F.decode(F.substring(wide, start + 1, length), "UTF-32"))
+            # The decoder drops one leading mark, so that a text's own U+FEFF stays.
+            return unescaped(F.decode(F.concat(mark, F.substring(wide, start + 1, length)), "UTF-32"))
 
         return F.array_join(F.transform(spans, text), "")
 

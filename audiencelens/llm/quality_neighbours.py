@@ -44,10 +44,10 @@ REPETITION_WEIGHT = 6
 
 
 def features(texts: list[bytes]) -> np.ndarray:
-    """Logarithms of counts and percentages: a row for each text."""
+    """Logarithms of counts and percentages: a row for each text, all zeros without any words."""
     found = np.zeros((len(texts), N_FEATURES), np.float32)
     for row, text in zip(found, texts):
-        if len(text) > 1:
+        if len(text) > 1 and not text.isspace():
             seen = CLASSES[np.frombuffer(text, np.uint8)]
             row[:PAIRS] = np.bincount(seen[:-1] * 64 + seen[1:], minlength=PAIRS)
             words, lines = text.split(), text.split(b"\n")
@@ -74,14 +74,18 @@ class NeighbourVote:
             basis = np.linalg.qr(weighted.T @ (weighted @ basis))[0]
         self.basis, self.labels = basis, labels.astype("f4")
         self.vectors = unit(weighted @ basis)
+        empty = labels[~rows.any(axis=1)]
+        self.empty_score = empty.sum() / (len(empty) + 1)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        vectors = unit(unit(features(texts) * self.rarity) @ self.basis)
+        rows = features(texts)
+        vectors = unit(unit(rows * self.rarity) @ self.basis)
         similarity = vectors @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         nearest = np.argpartition(-similarity, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(similarity, nearest, 1), 1e-3) ** SIMILARITY_POWER
-        return ((weight * self.labels[nearest]).sum(1) / weight.sum(1)).clip(0, 1).astype("f8")
+        votes = ((weight * self.labels[nearest]).sum(1) / weight.sum(1)).clip(0, 1).astype("f8")
+        return np.where(rows.any(axis=1), votes, self.empty_score)
 
 
 def fit(sample: DataFrame) -> NeighbourVote | None:
@@ -100,8 +104,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, usable: Column, keep: list
     """The columns in ``keep`` and quality_score (0 to 1) of every document.
 
     Learns from the rows of ``labels`` (doc_id, quality) where ``usable``
-    holds. Null and empty texts get a vote of arbitrary neighbours; without
-    any labelled document every score is 0.5. Repeated rows are scored each.
+    holds. Null, empty and blank texts resemble each other only: labelled ones
+    vote, with one more vote for poor quality, so they score 0 where none is
+    labelled. Without any labelled document every score is 0.5. Repeated rows
+    are scored alike, and very long texts are read whole.
     """
     model = fit(labelled_sample(docs, labels, "quality", usable, sample_size))
     if model is None:

@@ -13,7 +13,7 @@ from pathlib import Path
 
 import regex
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, decoders, pre_tokenizers
+from tokenizers import Tokenizer, decoders, normalizers, pre_tokenizers
 
 from audiencelens.llm.texts import map_texts
 
@@ -21,6 +21,8 @@ from audiencelens.llm.texts import map_texts
 MAX_WORDS = 500_000
 #: The vocabulary writes each byte of a word as one printable character.
 BYTE_CHARACTERS = decoders.ByteLevel()
+#: The tokenizer's own composition and lower case.
+NEWER_UNICODE = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 TO_BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
 
@@ -47,6 +49,8 @@ def normalized(text: str) -> str:
     itself, so a sigma never takes its form for the end of a word."""
     if text.isascii():
         return text.lower()
+    if "Cn" in map(unicodedata.category, set(text)):  # letters newer than Python's tables
+        return NEWER_UNICODE.normalize_str(text)
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 

@@ -68,5 +68,12 @@ def test_loss_digest_follows_the_spans(spark):
     assert {r["conv_id"]: r["loss_chars"] for r in chat.conversation_digests(shorter).collect()} == {1: len(texts[0]), 2: 0}
 
 
+def test_a_leading_mark_stays_in_the_loss_text(spark):
+    texts = ["\ufeffmarked", "\ufeff", "\ufeff\ufeff</s>"]
+    found = chat.conversation_digests(formatted(spark, [(1, i, "message", "assistant", text) for i, text in enumerate(texts)])).first()
+    told = "".join(texts)
+    assert (found["loss_chars"], found["loss_sha256"]) == (len(told), hashlib.sha256(told.encode()).hexdigest())
+
+
 def test_no_events(spark):
     assert formatted(spark, []).count() == 0

@@ -82,6 +82,7 @@ def test_quality_on_held_out_documents(tables):
     scores = {r["doc_id"]: r["quality_score"] for r in rows}
     assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores.values())
     assert accuracy(scores, {i: int(i % 4 != 0) for i in range(900)}, 0.5) > 0.97
+    assert scores[1000] == scores[1001] == 0  # null and empty, with no label for such texts
 
 
 def test_without_labels_or_documents(tables):
@@ -91,3 +92,11 @@ def test_without_labels_or_documents(tables):
     assert all(r["toxicity"] < 0.3 for r in toxicity.score_toxicity(docs, labels, none).collect())
     assert toxicity.score_toxicity(docs.limit(0), labels, ~none).count() == 0
     assert quality_neighbours.score_quality(docs.limit(0), labels, ~none, ["doc_id"]).count() == 0
+
+
+def test_labelled_empty_texts_speak_for_others(spark):
+    rows = [(i, [None, "", " \n"][i % 3]) for i in range(12)] + [(i, "Some words here.") for i in range(20, 24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(9)] + [(20, 0), (21, 0)], "doc_id long, quality int")
+    scores = {r["doc_id"]: r["quality_score"] for r in quality_neighbours.score_quality(docs, labels, F.lit(True), ["doc_id"]).collect()}
+    assert [scores[i] for i in (9, 10, 11, 22)] == pytest.approx([0.9, 0.9, 0.9, 0])

@@ -39,3 +39,12 @@ def test_each_stage_removes_what_it_should(spark, scratch):
     empty = spark.read.parquet(f"{scratch}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, scratch).count() == 0
+
+
+def test_repeated_rows_leave_one(spark, scratch):
+    pick = random.Random(5)
+    text = " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(80))
+    rows = [(1, text), (1, text), (2, text), (3, text[:200]), (3, text[:200]), (None, text[200:]), (None, text[200:])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, scratch).collect()
+    assert sorted(r["doc_id"] for r in left if r["doc_id"]) == [1, 3]

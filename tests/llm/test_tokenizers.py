@@ -23,7 +23,7 @@ PARTS = [
 def texts():
     pick = random.Random(1)
     made = ["".join(pick.choices(PARTS, k=pick.randint(1, 25))) for _ in range(3000)]
-    return [None, "", " ", "▁", "same text", "same text", "word " * 30_000, *made]
+    return [None, "", " ", "▁", "same text", "same text", "word " * 30_000, "a \uA7CB \uA7DCb É", *made]
 
 
 @pytest.fixture(scope="module")
