@@ -3,8 +3,9 @@
 Each text is measured in one pass over its row. Documents that miss a usual
 limit count as failures of their host; a host's failure rate is shrunk
 towards that of all hosts with a beta prior fitted to the hosts themselves, so
-a host with few documents is not condemned by one of them. Documents of
-suspect hosts are then held to stricter limits.
+a host with few documents is not condemned by one of them. The verdict on a
+host widens or narrows the limits of its documents: the further its rate lies
+above that of other hosts, the less they may have of anything bad.
 """
 
 from __future__ import annotations
@@ -18,16 +19,17 @@ from audiencelens.llm.texts import written
 
 SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
-#: Highest values a document may have, from usual and from suspect hosts.
+#: Highest values that a document of an average host may have.
 LIMITS = {
-    "symbols_per_word": (0.3, 0.15),
-    "capitals_share": (0.5, 0.3),
-    "separators_per_word": (0.3, 0.15),
-    "duplicate_line_share": (0.6, 0.4),
-    "characters_per_word": (15.0, 12.0),
+    "symbols_per_word": 0.3,
+    "capitals_share": 0.5,
+    "separators_per_word": 0.3,
+    "duplicate_line_share": 0.6,
+    "characters_per_word": 15.0,
 }
-#: A host is suspect if more than this share of its documents fails.
-SUSPECT_RATE = 0.5
+#: Limits change by this much for each unit between a host's failure rate and the
+#: hosts' mean, and stay within these shares. Ordinary prose has less than the least.
+HOST_WEIGHT, LEAST_SHARE, GREATEST_SHARE = 2.0, 0.65, 1.25
 #: Verdicts of at most this many hosts are sent to every executor.
 BROADCAST_HOSTS = 100_000
 
@@ -85,8 +87,8 @@ def measures(text: Column) -> Column:
     )
 
 
-def over_limits(strict: int) -> Column:
-    """Whether a measured document misses any limit."""
+def limit_share() -> Column:
+    """How far a measured document goes towards its nearest limit; 1 is at the limit."""
     words = F.greatest("n_words", F.lit(1))
     values = {
         "symbols_per_word": F.col("n_symbols") / words,
@@ -95,20 +97,17 @@ def over_limits(strict: int) -> Column:
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "characters_per_word": F.col("word_chars") / words,
     }
-    missed = F.lit(False)
-    for name, limits in LIMITS.items():
-        missed |= values[name] > limits[strict]
-    return missed
+    return F.greatest(*(values[name] / limit for name, limit in LIMITS.items()))
 
 
 def host_verdicts(measured: DataFrame, host: str) -> DataFrame:
-    """Failure rate of each host, shrunk by a beta prior, and whether it is suspect.
+    """Failure rate of each host, shrunk by a beta prior, and the share of every limit it may use.
 
     The prior's mean and strength are those of the hosts' own rates (method of
     moments). With a single host, or equal rates, the prior weighs as much as
     1,000 documents.
     """
-    failed = F.avg((F.col("base_failed") | F.col("over_usual")).cast("int"))
+    failed = F.avg((F.col("base_failed") | (F.col("limit_share") > 1)).cast("int"))
     hosts = measured.groupBy(host).agg(F.count(F.lit(1)).alias("n_docs"), failed.alias("rate"))
     spread = F.greatest(F.coalesce(F.var_samp("rate"), F.lit(0.0)), F.lit(0.0))
     prior = hosts.agg(F.avg("rate").alias("mean"), spread.alias("spread"))
@@ -117,26 +116,28 @@ def host_verdicts(measured: DataFrame, host: str) -> DataFrame:
     ).otherwise(1000.0)
     # The prior is a single row.
     shrunk = (F.col("rate") * F.col("n_docs") + F.col("mean") * strength) / (F.col("n_docs") + strength)
-    return hosts.crossJoin(F.broadcast(prior)).select(F.col(host).alias("verdict_host"), shrunk.alias("host_rate"), (shrunk > SUSPECT_RATE).alias("suspect"))
+    allowed = F.least(F.greatest(1 + HOST_WEIGHT * (F.col("mean") - shrunk), F.lit(LEAST_SHARE)), F.lit(GREATEST_SHARE))
+    return hosts.crossJoin(F.broadcast(prior)).select(F.col(host).alias("verdict_host"), shrunk.alias("host_rate"), allowed.alias("allowed"))
 
 
 def judge_documents(docs: DataFrame, keep: list[str], host: str = "source") -> DataFrame:
     """Measures and verdict of every document.
 
-    Returns ``row`` (a struct of the columns in ``keep``, whatever their
+    A document is kept if it passes the base rules and stays within its host's
+    share of every limit. Returns ``row`` (a struct of the columns in ``keep``, whatever their
     names), the measures, base_failed, host_rate and kept. A null text is
     empty and fails; documents without a host form a host of their own;
-    repeated rows are judged each.
+    repeated rows are judged alike, and very long texts are read whole.
     """
     text = F.coalesce("text", F.lit(""))
     seen = docs.select(F.struct(*keep).alias("row"), F.col(host).alias("host"), measures(text).alias("m"))
     flat = seen.select("row", "host", "m.words.*", "m.lines.*", "m.n_symbols", "m.n_separators", "m.n_capitals")
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = flat.withColumns({"base_failed": base, "over_usual": over_limits(0), "over_strict": over_limits(1)})
+    judged = flat.withColumns({"base_failed": base, "limit_share": limit_share()})
     measured = written(judged, "quality-rules")
     verdicts = written(host_verdicts(measured, "host"), "host-verdicts")
     if verdicts.count() <= BROADCAST_HOSTS:  # else the documents are shuffled by host
         verdicts = F.broadcast(verdicts)
     joined = measured.join(verdicts, F.col("host").eqNullSafe(F.col("verdict_host")), "left")
-    missed = F.col("over_usual") | (F.col("suspect") & F.col("over_strict"))
-    return joined.withColumn("kept", ~(F.col("base_failed") | missed)).drop("host", "verdict_host", "over_usual", "over_strict", "suspect")
+    kept = ~F.col("base_failed") & (F.col("limit_share") <= F.col("allowed"))
+    return joined.withColumn("kept", kept).drop("host", "verdict_host", "limit_share", "allowed")

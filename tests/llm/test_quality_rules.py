@@ -42,5 +42,22 @@ def test_suspect_hosts_are_held_to_stricter_limits(spark):
     assert not found[0]["kept"] and found[300]["kept"] and not found[403]["kept"]
 
 
+def test_other_hosts_change_verdicts_but_not_on_clean_documents(spark):
+    junk = "% ".join(prose(1).split())
+    edge = prose(2) + " #" * 36  # a little more signs than an average host may have
+    long = "word of many " + " ".join(prose(i) for i in range(700))
+    texts = [prose(i) for i in range(100, 180)] + [junk] * 20 + [edge, long, long]
+
+    def kept(hosts):
+        found = judged(spark, [(i, text, hosts(i), None) for i, text in enumerate(texts)])
+        return {i for i in found if found[i]["kept"]}
+
+    apart = kept(lambda i: "bad" if 80 <= i < 100 else f"good{i % 2}")
+    mixed = kept(lambda i: "bad" if i % 2 else "other")
+    among_junk = kept(lambda i: "bad" if 60 <= i <= 100 else "good")
+    clean = {*range(80), 101, 102}
+    assert apart == clean | {100} and mixed == among_junk == clean
+
+
 def test_no_documents(spark):
     assert judged(spark, []) == {}
