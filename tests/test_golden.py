@@ -112,3 +112,24 @@ def test_top_interest_churn(spark):
         (D(2018, 8, 1), D(2018, 7, 1), 4, "entered"),
         (D(2018, 10, 1), D(2018, 8, 1), 1, "left"),
     ]
+
+
+def test_peaks_with_names(tables):
+    _, facts, dim = tables
+    found_rows = segments.named_peak_extremes(facts, dim, k=1).collect()
+    found = {(r["interest_id"], r["interest_name"], r["month_year"], r["composition"]) for r in found_rows}
+    assert found == {(9, None, D(2018, 10, 1), 20.0), (3, "Beta", D(2018, 9, 1), 1.5)}
+
+
+def test_extremes_of_volatile_interests(tables):
+    _, facts, dim = tables
+    month = lambda m: D(2018, m, 1)
+    found = sorted(map(tuple, segments.volatile_extremes(facts, dim, k=2).collect()))
+    assert found == [(1, "Alpha", 20.0, month(12), 90.0, month(7)), (2, "Beta", 50.0, month(7), 80.0, month(8))]
+
+
+def test_coverage_threshold_and_pruning(tables):
+    """Interest 1 has five months, 2 has two, 3 and 9 have one each."""
+    _, facts, _ = tables
+    assert [coverage.coverage_threshold(facts, p).first()[0] for p in (25, 26, 50, 51, 90)] == [5, 2, 2, 1, 1]
+    assert sorted(r["interest_id"] for r in coverage.prune_sparse(facts, 2).collect()) == [1, 1, 1, 1, 1, 2, 2]
