@@ -92,7 +92,9 @@ def customer_next_interests(audiences: DataFrame, overlap: DataFrame, latest_map
     links = overlap.select("interest_a", "interest_b", F.round(F.col("jaccard") * 1_000_000).cast("bigint").alias("jaccard"))
     back = links.select(F.col("interest_b").alias("interest_a"), F.col("interest_a").alias("interest_b"), "jaccard")
     both_ways = links.unionByName(back).toDF("interest_id", "other", "jaccard")
-    had = audiences.repartition("customer_id")
+    # With a number given, Spark keeps all partitions: the rows are few here but many after the join.
+    partitions = int(audiences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    had = audiences.repartition(partitions, "customer_id")
     scored = had.join(both_ways, "interest_id").select("customer_id", F.col("other").alias("interest_id"), "jaccard", F.lit(False).alias("had"))
     own = had.select("customer_id", "interest_id", F.lit(None).cast("bigint").alias("jaccard"), F.lit(True).alias("had"))
     totals = (
