@@ -63,28 +63,34 @@ def normalise_channel(c) -> F.Column:
     return F.lower(F.trim(c))
 
 
+def best_copy() -> F.Column:
+    """Aggregate: of an event's copies, the one ingested first (ties broken by
+    the remaining columns)."""
+    return F.min(F.struct("ingested_at", "client_id", "customer_id", "interest_id", "event_time", "channel"))
+
+
+def event_columns(copy: str) -> list[F.Column]:
+    """The columns of a clean event, from the copy that counts."""
+    return [
+        F.col("event_id"),
+        F.col(f"{copy}.client_id"),
+        F.col(f"{copy}.customer_id"),
+        F.col(f"{copy}.interest_id"),
+        F.col(f"{copy}.event_time"),
+        F.col(f"{copy}.ingested_at"),
+        normalise_channel(F.col(f"{copy}.channel")).alias("channel"),
+        F.trunc(F.to_date(f"{copy}.event_time"), "month").alias("month_year"),
+    ]
+
+
 def first_delivery(valid: DataFrame) -> DataFrame:
-    """One row per event_id: the valid copy with the earliest ingested_at
-    (ties broken by the remaining columns), channel normalised and the
-    event's month added.
+    """One row per event_id: the valid copy that counts, channel normalised
+    and the event's month added.
 
     Rows are dealt out by event first: the aggregate sorts its input, and this
     way only once."""
-    best = valid.repartition("event_id").groupBy("event_id").agg(
-        F.min(
-            F.struct("ingested_at", "client_id", "customer_id", "interest_id", "event_time", "channel")
-        ).alias("e")
-    )
-    return best.select(
-        "event_id",
-        "e.client_id",
-        "e.customer_id",
-        "e.interest_id",
-        "e.event_time",
-        "e.ingested_at",
-        normalise_channel(F.col("e.channel")).alias("channel"),
-        F.trunc(F.to_date("e.event_time"), "month").alias("month_year"),
-    )
+    best = valid.repartition("event_id").groupBy("event_id").agg(best_copy().alias("e"))
+    return best.select(*event_columns("e"))
 
 
 def clean_events(raw: DataFrame, interest_map: DataFrame, client_accounts: DataFrame) -> DataFrame:

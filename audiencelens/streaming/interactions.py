@@ -1,25 +1,24 @@
 """Continuous, restartable processing of the interaction stream.
 
-The stream is read with Structured Streaming and each micro-batch is
-handled in ``foreachBatch`` with the same batch functions as the batch
-jobs, writing only to paths keyed by the micro-batch id, so a batch that
-is replayed after a restart overwrites its own output instead of adding
-to it (exactly-once results on top of the checkpointed offsets).
-
-Per micro-batch:
-
-1. Rows are validated against the static dimension tables. Rejected rows
-   go to ``quarantine/batch_id=<id>``; valid rows go to an event log,
-   ``event_log/month_year=<m>/batch_id=<id>``.
-2. The months to refresh are the batch's months plus the months of earlier
-   copies of the batch's event ids (a copy ingested earlier can move an
-   event to another month).
-3. For those months the clean events are re-derived from the log (the
-   earliest-ingested valid copy of each event wins, whenever it arrived),
-   and every maintained table replaces exactly those month partitions.
-
-Late rows therefore count in the month of their event time whenever they
-arrive, and a redelivered event counts once.
+Two streaming queries read the feed and validate it against the static
+dimension tables. One appends rejected rows to ``quarantine``. The other keeps
+each event's state, keyed by ``event_id`` in Spark's state store: the copy
+that counts and the months that any of its copies has named. So redelivered
+copies are recognised however late they come, without a look at earlier input.
+
+Each micro-batch hands over only the events whose state it touched:
+
+1. They go to ``changes/month_year=<m>/batch_id=<id>``: the event itself under
+   its own month, a removal under other months that a copy has named.
+2. For the months so touched, and no others, the clean events are read from
+   the changes (the latest batch wins), and every maintained table replaces
+   exactly those month partitions.
+
+Paths are keyed by the micro-batch id, so a batch that is replayed after a
+restart overwrites its own output instead of adding to it. Late rows count in
+the month of their event time whenever they arrive, and a redelivered event
+counts once. The state grows by one entry for each distinct event, since no
+bound on the delay of redeliveries is known; it is kept in RocksDB, on disk.
 """
 
 from __future__ import annotations
@@ -31,16 +30,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from audiencelens.operators import audience, interactions
 from audiencelens.sources.schemas import EVENTS, INTERACTIONS, RAW_SCHEMAS
 from audiencelens.sources.tables import read_raw
 
-EVENT_LOG = T.StructType(
-    INTERACTIONS.fields
-    + [T.StructField("month_year", T.DateType()), T.StructField("batch_id", T.IntegerType())]
+# An event as of a batch; not ``present`` if it has moved out of the month.
+CHANGES = T.StructType(
+    [f for f in EVENTS.fields if f.name != "month_year"]
+    + [
+        T.StructField("present", T.BooleanType()),
+        T.StructField("month_year", T.DateType()),
+        T.StructField("batch_id", T.IntegerType()),
+    ]
 )
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Files of the feed that one micro-batch reads at most.
+FILES_PER_BATCH = 1000
+
 # A maintained table: from the clean events of some months and the static
 # tables, the rows of those months.
 MonthlyView = Callable[[DataFrame, dict[str, DataFrame]], DataFrame]
@@ -88,60 +98,55 @@ def _overwrite_months(df: DataFrame, path: str, months: list) -> None:
         df.unpersist()
 
 
-class InteractionStreamProcessor:
-    """The ``foreachBatch`` handler: validate, log, refresh touched months."""
+def event_states(valid: DataFrame) -> DataFrame:
+    """Per event the copy that counts and all months that its copies name; on
+    a stream, the running state of the events that a batch touches."""
+    month = F.trunc(F.to_date("event_time"), "month")
+    return valid.groupBy("event_id").agg(interactions.best_copy().alias("e"), F.collect_set(month).alias("months"))
+
+
+class MonthRefresher:
+    """The ``foreachBatch`` handler: save changed events, refresh their months."""
 
     def __init__(self, static: dict[str, DataFrame], out_dir: str, views: list[str]):
         self.static = static
         self.out_dir = out_dir
         self.views = views
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.out_dir}/event_log"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Both writes below read the validated batch; keep it for the length
-        # of the batch instead of re-reading and re-joining the source files.
-        checked = (
-            interactions.with_reject_reason(batch, self.static["interest_map"], self.static["client_accounts"])
+    def save_changes(self, states: DataFrame, batch_id: int) -> DataFrame:
+        """Write the batch's changes; returns those of all batches."""
+        path = f"{self.out_dir}/changes"
+        rows = states.select(*interactions.event_columns("e"), F.explode("months").alias("month"))
+        (
+            rows.withColumn("present", F.col("month") == F.col("month_year"))
+            .withColumn("month_year", F.col("month"))
             .withColumn("batch_id", F.lit(batch_id).cast("int"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            .select(*CHANGES.fieldNames())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month_year", "batch_id")
+            .parquet(path)
         )
-        try:
-            (
-                checked.where(F.col("reason").isNotNull())
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(f"{self.out_dir}/quarantine")
-            )
-            valid = checked.where(F.col("reason").isNull()).drop("reason").withColumn(
-                "month_year", F.trunc(F.to_date("event_time"), "month")
-            )
-            (
-                valid.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("month_year", "batch_id")
-                .parquet(self.log_path)
-            )
-        finally:
-            checked.unpersist()
-        log = spark.read.schema(EVENT_LOG).parquet(self.log_path)
-        batch_ids = log.where(F.col("batch_id") == batch_id).select("event_id").distinct()
-        touched = log.join(batch_ids, "event_id", "left_semi").select("month_year").distinct()
+        return states.sparkSession.read.schema(CHANGES).parquet(path)
+
+    def __call__(self, states: DataFrame, batch_id: int) -> None:
+        changes = self.save_changes(states, batch_id)
+        touched = changes.where(F.col("batch_id") == batch_id).select("month_year").distinct()
         months = [r[0] for r in touched.collect()]  # at most one per calendar month
         if not months:
             return
-        in_months = log.where(F.col("month_year").isin(months))
-        ids = in_months.select("event_id").distinct()
-        copies = log.join(ids, "event_id", "left_semi").select(*[f.name for f in INTERACTIONS.fields])
-        events = interactions.first_delivery(copies).where(F.col("month_year").isin(months))
+        fields = [name for name in CHANGES.fieldNames() if name not in ("event_id", "month_year", "batch_id")]
+        latest = (
+            changes.where(F.col("month_year").isin(months))
+            .repartition("event_id")
+            .groupBy("event_id", "month_year")
+            .agg(F.max(F.struct("batch_id", *fields)).alias("e"))
+        )
+        events = latest.where("e.present").select("event_id", "e.*", "month_year").select(*EVENTS.fieldNames())
         events_path = f"{self.out_dir}/events"
         _overwrite_months(events, events_path, months)
         events = (
-            spark.read.schema(EVENTS)
+            states.sparkSession.read.schema(EVENTS)
             .parquet(events_path)
             .where(F.col("month_year").isin(months))
             .select(*EVENTS.fieldNames())
@@ -165,27 +170,36 @@ def start_interaction_stream(
     out_dir: str,
     checkpoint_dir: str,
     views: list[str],
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     available_now: bool = True,
-):
-    """Start the stream from ``source`` (a folder or glob of Parquet files in
-    the raw interaction schema); returns the StreamingQuery."""
-    reader = spark.readStream.schema(INTERACTIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(
-        InteractionStreamProcessor(static_tables(spark, tables_dir), out_dir, views)
-    ).option("checkpointLocation", checkpoint_dir)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+) -> list[StreamingQuery]:
+    """Start the streams from ``source`` (a folder or glob of Parquet files in
+    the raw interaction schema): the quarantine's and the events'.
+
+    The first start fixes the number of state partitions, which is
+    ``spark.sql.shuffle.partitions`` then."""
+    static = static_tables(spark, tables_dir)
+    feed = spark.readStream.schema(INTERACTIONS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    checked = interactions.with_reject_reason(feed, static["interest_map"], static["client_accounts"])
+    rejected = checked.where(F.col("reason").isNotNull()).writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
+    states = event_states(checked.where(F.col("reason").isNull()))
+    refreshed = states.writeStream.outputMode("update").foreachBatch(MonthRefresher(static, out_dir, views))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings that it starts with
+    try:
+        started = []
+        for name, writer in (("quarantine", rejected), ("events", refreshed)):
+            writer = writer.option("checkpointLocation", f"{checkpoint_dir}/{name}")
+            started.append((writer.trigger(availableNow=True) if available_now else writer).start())
+        return started
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def run_to_end(spark: SparkSession, source: str, tables_dir: str, out_dir: str, views: list[str]) -> None:
     """Process everything available now, checkpointing under ``out_dir``."""
-    query = start_interaction_stream(spark, source, tables_dir, out_dir, f"{out_dir}/_checkpoint", views)
-    query.awaitTermination()
+    for query in start_interaction_stream(spark, source, tables_dir, out_dir, f"{out_dir}/_checkpoint", views):
+        query.awaitTermination()
 
 
 def read_maintained(spark: SparkSession, out_dir: str, name: str, columns: list[str]) -> DataFrame:

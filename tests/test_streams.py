@@ -8,6 +8,8 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from audiencelens.plans import entrypoints
 from audiencelens.sources.schemas import EVENTS, INTERACTIONS
@@ -35,10 +37,11 @@ def multiset(df):
 
 
 def run(spark, source, tables, out, views):
-    query = streams.start_interaction_stream(
+    queries = streams.start_interaction_stream(
         spark, source, tables, out, f"{out}/_checkpoint", views, max_files_per_trigger=1
     )
-    query.awaitTermination()
+    for query in queries:
+        query.awaitTermination()
 
 
 def test_stream_restart_matches_batch(spark, scratch):
@@ -63,21 +66,26 @@ def test_stream_restart_matches_batch(spark, scratch):
     assert multiset(reach) == multiset(entrypoints.monthly_interest_reach(spark, tables))
     composition = streams.read_maintained(spark, out, "composition", COMPOSITION)
     assert multiset(composition) == multiset(entrypoints.composition_index(spark, tables))
-    quarantine = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
-    assert quarantine.count() == entrypoints.interaction_quarantine(spark, tables).count()
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert multiset(quarantine) == multiset(entrypoints.interaction_quarantine(spark, tables))
 
 
-def test_replayed_batch_is_not_counted_twice(spark, scratch):
+def test_replayed_batch_is_not_counted_twice(spark, scratch, monkeypatch):
     tables = data_dir("sf0.001")
+    os.makedirs(f"{scratch}/source")
+    split_feed(tables, f"{scratch}/source", 3)
     out = f"{scratch}/out"
-    processor = streams.InteractionStreamProcessor(
-        streams.static_tables(spark, tables), out, ["events", "monthly_reach"]
-    )
-    feed = spark.read.parquet(f"{tables}/interactions.parquet")
-    first, second = feed.randomSplit([0.5, 0.5], seed=3)
-    processor(first, 0)
-    processor(second, 1)
-    processor(second, 1)  # the same batch again, as after a restart
+    refresh = streams.MonthRefresher.__call__
+
+    def stop_after_second(self, states, batch_id):
+        refresh(self, states, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped between a batch's output and its commit")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(streams.MonthRefresher, "__call__", stop_after_second)
+        run(spark, f"{scratch}/source/*.parquet", tables, out, ["events", "monthly_reach"])
+    run(spark, f"{scratch}/source/*.parquet", tables, out, ["events", "monthly_reach"])
     reach = streams.read_maintained(spark, out, "monthly_reach", REACH)
     assert multiset(reach) == multiset(entrypoints.monthly_interest_reach(spark, tables))
 
@@ -88,19 +96,21 @@ def test_event_moving_out_of_its_only_month_leaves_no_stale_row(spark, scratch):
     interest = static["interest_map"].where("id IS NOT NULL").agg({"id": "min"}).first()[0]
     client = static["client_accounts"].where("client_id IS NOT NULL").agg({"client_id": "min"}).first()[0]
     out = f"{scratch}/out"
-    processor = streams.InteractionStreamProcessor(static, out, ["events", "monthly_reach"])
 
-    def copy(event_time, ingested_at):
+    def deliver(event_time, ingested_at):
         # One made-up delivery of event 1 for a known client and interest.
-        return spark.createDataFrame(
-            [(1, client, 7, interest, event_time, ingested_at, "web")], INTERACTIONS
-        )
+        row = (1, client, 7, interest, event_time, ingested_at, "web")
+        spark.createDataFrame([row], INTERACTIONS).write.mode("append").parquet(f"{scratch}/source")
+        run(spark, f"{scratch}/source/*.parquet", tables, out, ["events", "monthly_reach"])
+        events = streams.read_maintained(spark, out, "events", EVENTS.fieldNames()).collect()
+        reach = streams.read_maintained(spark, out, "monthly_reach", REACH).collect()
+        assert [(r["month_year"], r["interactions"]) for r in reach] == [(r["month_year"], 1) for r in events]
+        return [(r["event_id"], r["month_year"]) for r in events]
 
     T = dt.datetime
-    processor(copy(T(2018, 7, 15), T(2018, 8, 3)), 0)
+    july, august = [(1, dt.date(2018, 7, 1))], [(1, dt.date(2018, 8, 1))]
+    assert deliver(T(2018, 7, 15), T(2018, 8, 3)) == july
     # A copy ingested earlier arrives later and places the event in August.
-    processor(copy(T(2018, 8, 2), T(2018, 8, 2)), 1)
-    events = streams.read_maintained(spark, out, "events", EVENTS.fieldNames()).collect()
-    assert [(r["event_id"], r["month_year"]) for r in events] == [(1, dt.date(2018, 8, 1))]
-    reach = streams.read_maintained(spark, out, "monthly_reach", REACH).collect()
-    assert [(r["month_year"], r["interactions"]) for r in reach] == [(dt.date(2018, 8, 1), 1)]
+    assert deliver(T(2018, 8, 2), T(2018, 8, 2)) == august
+    assert deliver(T(2018, 7, 15), T(2018, 8, 4)) == august  # too late to count
+    assert deliver(T(2018, 7, 15), T(2018, 8, 1)) == july
