@@ -2,7 +2,8 @@
 
 Short runs of words that are rare by the corpus's own word frequencies are the
 seeds: a document that shares one with a test item is aligned with it around
-that place, by the local alignment of Smith and Waterman over words. An
+that place, by the local alignment of Smith and Waterman over words, rare words counting
+more. An
 alignment that covers enough of the item is a leak.
 """
 
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 from audiencelens.llm.texts import map_texts, plain_words, text_groups
 
-#: A run of words is a seed if chance puts it at fewer than one in 2**this places.
-SEED_BITS = 23.0
-#: Share of an item's words that a leak has to match, net of one word for each edit.
-LEAST_SCORE = 0.5
+#: Runs of words are seeds if chance puts any of them at fewer than one in 2**this places.
+SEED_BITS = 10.0
+#: Share of an item that a leak has to match, net of edits, with words weighed by their rarity.
+#: Unrelated texts that share a seed hardly reach 0.25; copies with 30% of their words exchanged do reach 0.3.
+LEAST_SCORE = 0.3
 #: Items are searched for in blocks of this many characters, which bounds what is broadcast.
 BLOCK_CHARACTERS = 20_000_000
 #: Windows aligned at once.
@@ -45,13 +47,15 @@ class SeedIndex:
         self.numbers = {w: i for i, w in enumerate(sorted({w for _, words in self.items for w in words}), 1)}
         self.words = [np.array([self.numbers[w] for w in words], np.int64) for _, words in self.items]
         bits = {w: math.log2((n_words + len(self.numbers)) / (counts.get(w, 0) + 1)) for w in self.numbers}
+        self.weights = [np.array([max(round(bits[w]), 1) for w in words], np.int32) for _, words in self.items]
+        least_bits = SEED_BITS + math.log2(sum(map(len, self.words)) + 1)
         found = defaultdict(list)  # run length to (hash, item, offset)
         for item, (_, words) in enumerate(self.items):
             for start in range(len(words)):
                 total, end = 0.0, start
-                while end < len(words) and total < SEED_BITS:
+                while end < len(words) and total < least_bits:
                     total, end = total + bits[words[end]], end + 1
-                if total >= SEED_BITS:
+                if total >= least_bits:
                     run = run_hashes(self.words[item][start:end], end - start)[0]
                     found[end - start].append((run, item, start))
         self.seeds = {}
@@ -90,19 +94,20 @@ def run_hashes(numbers: np.ndarray, length: int) -> np.ndarray:
     return found * MULTIPLIER
 
 
-def align(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Best local alignment of an item in each window: a match adds 1, an
-    exchanged, missing or added word takes 1 away. Returns the scores as a
-    share of the item's length."""
-    steps = np.arange(windows.shape[1], dtype=np.int32)
+def align(item: np.ndarray, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Best local alignment of an item in each window: a match adds the word's
+    weight, an exchanged or missing word takes it away, and so does an added
+    word with the item's mean weight. Returns the scores as a share of the
+    item's whole weight."""
+    added = np.arange(windows.shape[1], dtype=np.int32) * np.int32(round(weights.mean()))
     row, best = np.zeros(windows.shape, np.int32), np.zeros(len(windows), np.int32)
-    for word in item:
-        met = np.where(windows == word, 1, -1).astype(np.int32)
+    for word, weight in zip(item, weights):
+        met = np.where(windows == word, weight, -weight)
         met[:, 1:] += row[:, :-1]
-        row = np.maximum(np.maximum(met, row - 1), 0)
-        row = np.maximum.accumulate(row + steps, axis=1) - steps  # words added in the text
+        row = np.maximum(np.maximum(met, row - weight), 0)
+        row = np.maximum.accumulate(row + added, axis=1) - added
         best = np.maximum(best, row.max(axis=1))
-    return best / len(item)
+    return best / weights.sum()
 
 
 def leaks_in(texts: list[np.ndarray], index: SeedIndex) -> Iterator[tuple[int, int, float, int]]:
@@ -130,7 +135,7 @@ def leaks_in(texts: list[np.ndarray], index: SeedIndex) -> Iterator[tuple[int, i
             within = at[:, None] + reach
             inside = (within >= 0) & (within < lengths[text][:, None])
             windows = np.where(inside, joined[np.where(inside, within + starts[text][:, None], 0)], UNKNOWN)
-            for score, number, where in zip(align(index.words[item], windows), text, at):
+            for score, number, where in zip(align(index.words[item], index.weights[item], windows), text, at):
                 if score >= LEAST_SCORE and score > best.get(number, (0.0, 0))[0]:
                     best[number] = score, max(int(where), 0)
         yield from ((number, item, score, where) for number, (score, where) in best.items())
@@ -158,7 +163,8 @@ def corpus_counts(docs: DataFrame, vocabulary: set[bytes]) -> tuple[dict[bytes,
 def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """doc_id, item_id, score and position of every benchmark item found in a document.
 
-    ``score`` is the share of the item's words that match, net of edits, and
+    ``score`` is the share of the item that matches, net of edits and with words
+    weighed by their rarity, and
     ``position`` the word near which the match starts. Null and empty texts on
     either side match nothing, nor do items that are common words by chance.
     Repeated documents are reported each, repeated items once for each row.

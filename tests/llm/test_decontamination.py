@@ -7,20 +7,40 @@ import numpy as np
 from audiencelens.llm import decontamination
 
 
-def plain_alignment(item: list[int], text: list[int]) -> float:
-    table = np.zeros((len(item) + 1, len(text) + 1))
-    for i, a in enumerate(item, 1):
+def plain_alignment(item: list[int], weights: list[int], text: list[int]) -> float:
+    table, added = np.zeros((len(item) + 1, len(text) + 1)), round(sum(weights) / len(weights))
+    for i, (a, weight) in enumerate(zip(item, weights), 1):
         for j, b in enumerate(text, 1):
-            table[i, j] = max(0, table[i - 1, j - 1] + (1 if a == b else -1), table[i - 1, j] - 1, table[i, j - 1] - 1)
-    return table.max() / len(item)
+            met = table[i - 1, j - 1] + (weight if a == b else -weight)
+            table[i, j] = max(0, met, table[i - 1, j] - weight, table[i, j - 1] - added)
+    return table.max() / sum(weights)
 
 
 def test_alignment_equals_the_full_table():
     pick = np.random.default_rng(0)
     for _ in range(50):
         item, windows = pick.integers(1, 5, 9), pick.integers(0, 5, (6, 20))
-        want = [plain_alignment(item.tolist(), w.tolist()) for w in windows]
-        assert np.allclose(decontamination.align(item, windows), want)
+        weights = pick.integers(1, 20, 9).astype(np.int32)
+        want = [plain_alignment(item.tolist(), weights.tolist(), w.tolist()) for w in windows]
+        assert np.allclose(decontamination.align(item, weights, windows), want)
+
+
+def test_copies_with_many_exchanged_words_are_found(spark):
+    pick = random.Random(5)
+    vocabulary = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(3000)]
+    text = lambda n: [pick.choice(["the", "of", "and"] if pick.random() < 0.4 else vocabulary) for _ in range(n)]
+    items = {i: text(pick.randint(20, 50)) for i in range(200)}
+    docs = []
+    for i, item in items.items():
+        copy = list(item)
+        for at in pick.sample(range(len(copy)), round(0.3 * len(copy))):
+            copy[at] = pick.choice(vocabulary)
+        docs += [(i, " ".join(text(60) + copy + text(60))), (1000 + i, " ".join(text(150)))]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(rows, tests).collect()}
+    assert all(doc == item for doc, item in found)
+    assert len(found) >= 0.9 * len(items)
 
 
 def test_copies_are_found_and_other_texts_left_alone(spark):
@@ -56,7 +76,7 @@ def test_items_in_blocks_give_the_same_leaks(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"start {w} end") for i, w in enumerate(words)], "doc_id long, text string")
     items = spark.createDataFrame(list(enumerate(words)), "item_id long, text string")
     monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 200)
-    monkeypatch.setattr(decontamination, "SEED_BITS", 8.0)
+    monkeypatch.setattr(decontamination, "SEED_BITS", 2.0)
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()}
     assert found == {(i, i) for i in range(20)}
 
