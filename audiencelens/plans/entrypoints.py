@@ -22,6 +22,7 @@ from audiencelens.operators import (
     leaderboard,
     members as member_analyses,
     overlap,
+    paths,
     quality,
     reach,
     segments,
@@ -266,6 +267,10 @@ def interest_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.interest_trends(clean(spark, tables_dir))
 
 
+def average_composition_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.average_composition_drivers(clean(spark, tables_dir))
+
+
 def interest_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_folder(spark)  # the profile is checkpointed there
     return clusters.interest_profile_clusters(clean(spark, tables_dir), latest_names(spark, tables_dir))
@@ -385,6 +390,11 @@ def client_delivery_comparison(spark: SparkSession, tables_dir: str) -> DataFram
     return audience.client_delivery_comparison(composition_index(spark, tables_dir), deliveries)
 
 
+def delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deliveries = read_raw(spark, tables_dir, "metric_deliveries")
+    return jobs.load_deliveries(deliveries, clients(spark, tables_dir), new_run_folder(spark, "delivery_load"), "all")
+
+
 def client_interest_reach_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.client_interest_reach_share(
         events(spark, tables_dir), members(spark, tables_dir), clients(spark, tables_dir)
@@ -416,6 +426,10 @@ def interest_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overlap.interest_overlap(audiences(spark, tables_dir))
 
 
+def interest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.interest_paths(events(spark, tables_dir), saved)
+
+
 def customer_next_interests(spark: SparkSession, tables_dir: str) -> DataFrame:
     had = audiences(spark, tables_dir)
     pairs = saved(overlap.interest_overlap(had), "interest_overlap")

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from audiencelens.operators import audience, cleansing, coverage, interactions, leaderboard, quality, segments
+from audiencelens.operators import audience, cleansing, coverage, deliveries, interactions, leaderboard, quality, segments
 from audiencelens.operators.dimension import latest_interest_map
-from audiencelens.sources.schemas import EVENTS, INTEREST_MAP, INTEREST_METRICS_TYPED, INTERACTIONS
+from audiencelens.sources.schemas import DELIVERY_VERSIONS, EVENTS, INTEREST_MAP, INTEREST_METRICS_TYPED, INTERACTIONS, METRIC_DELIVERIES
 from audiencelens.sources.tables import read_raw, save_table
 
 log = logging.getLogger(__name__)
@@ -315,3 +316,30 @@ def client_monthly_report(spark: SparkSession, tables_dir: str, out_dir: str) ->
     )
     sizes, share = (spark.read.parquet(f"{analyses}/{name}") for name in ("audience_list_sizes", "client_interest_reach_share"))
     return audience.client_scorecard(events, sizes, share, metrics)
+
+
+def load_deliveries(delivered: DataFrame, client_accounts: DataFrame, out_dir: str, load_id: str) -> DataFrame:
+    """Add a load of supplier deliveries to the table of versions, which is returned.
+
+    Usable rows are kept under ``accepted`` and others, with the reason, under
+    ``quarantine``, both by ``load_id``: a repeated or restarted load replaces
+    its own rows. The versions of the months that the load names are then
+    derived from all accepted rows of those months, so the split into loads
+    and their order don't matter."""
+    spark = delivered.sparkSession
+    checked = deliveries.with_reject_reason(delivered, client_accounts).withColumn("load_id", F.lit(load_id))
+    usable = checked.where(F.col("reason").isNull()).drop("reason").withColumn("month_year", F.to_date("month_year", "MM-yyyy"))
+
+    def replace(df: DataFrame, name: str, *parts: str) -> None:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*parts).parquet(f"{out_dir}/{name}")
+
+    replace(checked.where(F.col("reason").isNotNull()), "quarantine", "load_id")
+    replace(usable, "accepted", "month_year", "load_id")
+    kept = [f for f in METRIC_DELIVERIES.fields if f.name != "month_year"]
+    schema = T.StructType([*kept, T.StructField("month_year", T.DateType()), T.StructField("load_id", T.StringType())])
+    accepted = spark.read.schema(schema).parquet(f"{out_dir}/accepted")
+    months = accepted.where(F.col("load_id") == load_id).select("month_year").distinct().collect()  # calendar months
+    touched = accepted.where(F.col("month_year").isin([r[0] for r in months]))
+    replace(deliveries.delivery_versions(touched), "versions", "month_year")
+    return _read(spark, f"{out_dir}/versions", DELIVERY_VERSIONS)

@@ -102,3 +102,16 @@ RAW_SCHEMAS = {
 EVENTS = T.StructType(
     INTERACTIONS.fields + [T.StructField("month_year", T.DateType())]
 )
+
+# Delivered figures with the time for which they were valid.
+DELIVERY_VERSIONS = T.StructType(
+    [
+        T.StructField("client_id", T.LongType()),
+        T.StructField("month_year", T.DateType()),
+        T.StructField("interest_id", T.LongType()),
+        T.StructField("version", T.IntegerType()),
+        *METRIC_DELIVERIES.fields[3:8],
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("valid_to", T.TimestampNTZType()),
+    ]
+)

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = ["interest_metrics", "interest_map", "interactions", "audience_members", "client_accounts"]
+TABLE_NAMES = ["interest_metrics", "interest_map", "interactions", "audience_members", "client_accounts", "metric_deliveries"]
 
 
 def data_dir(name: str) -> str:
