@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencelens.sources.schemas import INTERACTIONS
@@ -28,6 +28,8 @@ EVENT_COLUMNS = RAW_COLUMNS + ["month_year"]
 # The analysed span of event times: [first day, end day).
 SPAN_START = dt.date(2018, 7, 1)
 SPAN_END = dt.date(2019, 9, 1)
+#: About as many events as one task should hold.
+TASK_EVENTS = 1_000_000
 
 
 def with_reject_reason(
@@ -83,19 +85,32 @@ def event_columns(copy: str) -> list[F.Column]:
     ]
 
 
-def first_delivery(valid: DataFrame) -> DataFrame:
+def event_partitions(raw: DataFrame) -> int | None:
+    """Partitions that raw rows need for tasks of bounded size, or None if Spark's setting is enough.
+
+    ``raw`` is a table as read, which Spark counts without reading its columns."""
+    needed = raw.count() // TASK_EVENTS + 1
+    return needed if needed > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def dealt_out(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """Rows dealt out by key, to ``partitions`` or as many as Spark sees fit."""
+    return df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+
+
+def first_delivery(valid: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per event_id: the valid copy that counts, channel normalised
     and the event's month added.
 
     Rows are dealt out by event first: the aggregate sorts its input, and this
     way only once."""
-    best = valid.repartition("event_id").groupBy("event_id").agg(best_copy().alias("e"))
+    best = dealt_out(valid, partitions, "event_id").groupBy("event_id").agg(best_copy().alias("e"))
     return best.select(*event_columns("e"))
 
 
 def clean_events(raw: DataFrame, interest_map: DataFrame, client_accounts: DataFrame) -> DataFrame:
     checked = with_reject_reason(raw, interest_map, client_accounts)
-    return first_delivery(checked.where(F.col("reason").isNull()).drop("reason"))
+    return first_delivery(checked.where(F.col("reason").isNull()).drop("reason"), event_partitions(raw))
 
 
 def quarantine(raw: DataFrame, interest_map: DataFrame, client_accounts: DataFrame) -> DataFrame:
@@ -148,16 +163,21 @@ def channel_mix(events: DataFrame) -> DataFrame:
     )
 
 
-def monthly_interest_reach(events: DataFrame) -> DataFrame:
+def monthly_interest_reach(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per interest and month: events, distinct customers and clients.
 
-    Events are counted per client and customer first, so the distinct counts
-    see a smaller table and even the hottest interest spreads over many tasks."""
-    pairs = events.groupBy("interest_id", "month_year", "client_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy("interest_id", "month_year").agg(
-        F.sum("n").alias("interactions"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("client_id").alias("clients"),
+    Events are dealt out by customer, whose first client is marked, and then by
+    client. Each distinct count is thus a plain count, even the hottest interest
+    spreads over many tasks, and with enough ``partitions`` no task's share grows
+    with the table."""
+    group = ["interest_id", "month_year"]
+    pairs = dealt_out(events.select(*group, "client_id", "customer_id"), partitions, *group, "customer_id")
+    pairs = pairs.groupBy(*group, "customer_id", "client_id").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy(*group, "customer_id").orderBy("client_id"))
+    marked = pairs.select(*group, "client_id", "n", ((place == 1) & F.col("customer_id").isNotNull()).cast("int").alias("first"))
+    clients = dealt_out(marked, partitions, *group, "client_id").groupBy(*group, "client_id")
+    return clients.agg(F.sum("n").alias("n"), F.sum("first").alias("customers")).groupBy(*group).agg(
+        F.sum("n").alias("interactions"), F.sum("customers").alias("customers"), F.count("client_id").alias("clients")
     )
 
 

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from audiencelens.operators import audience, members, overlap, reach, trends
+from audiencelens.operators import audience, interactions, members, overlap, reach, trends
 from audiencelens.plans import jobs
 from audiencelens.sources.schemas import AUDIENCE_MEMBERS, EVENTS, INTEREST_MAP, INTEREST_METRICS_TYPED
 from tests.conftest import data_dir
@@ -132,6 +132,22 @@ def test_activity_by_hand(spark):
     ]
 
 
+def test_tasks_stay_small_when_events_grow(spark, monkeypatch):
+    """More events get more tasks, whatever Spark's setting is, and the same results."""
+    pick = random.Random(2)
+    rows = [(pick.randint(1, 3), pick.randint(1, 9), pick.randint(1, 4), at(pick.randint(1, 28)), pick.choice(["web", "app"])) for _ in range(200)]
+    seen = events(spark, rows)
+    assert interactions.event_partitions(seen) is None
+    monkeypatch.setattr(interactions, "TASK_EVENTS", 20)
+    n = interactions.event_partitions(seen)
+    assert n == 11 and interactions.first_delivery(seen.drop("month_year"), n).rdd.getNumPartitions() == n
+    found = interactions.monthly_interest_reach(seen, n).collect()
+    of = lambda i: [row for row in rows if row[2] == i]
+    assert sorted(map(tuple, found)) == [
+        (i, JULY, len(of(i)), len({row[1] for row in of(i)}), len({row[0] for row in of(i)})) for i in range(1, 5)
+    ]
+
+
 def test_lookalikes_are_found(spark):
     """Client 1's customers like interests 1-4 and client 2's like 5-8; of the others, 900-909 resemble client 1's."""
     pick = random.Random(4)
