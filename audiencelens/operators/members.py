@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.functions.expressions import month_index
-from audiencelens.operators.interactions import EVENT_VIEWS_SQL
+from audiencelens.operators.interactions import EVENT_VIEWS_SQL, dealt_out
 from audiencelens.operators.ranking import top_rows_per_group
 
 PAIR = ["client_id", "customer_id"]
@@ -42,24 +42,26 @@ def joining_last_touch(events: DataFrame, audience_members: DataFrame) -> DataFr
     )
 
 
-def member_activity_profile(events: DataFrame, audience_members: DataFrame) -> DataFrame:
+def member_activity_profile(events: DataFrame, audience_members: DataFrame, partitions: int | None = None) -> DataFrame:
     """Activity of each listed customer with the client, silent ones included.
 
     ``top_interest_id`` and ``top_channel`` have the most events, the smallest
-    id and the first name if tied; events without a channel name none."""
+    id and the first name if tied; events without a channel name none. With enough
+    ``partitions`` no task's share grows with the table."""
     facets = F.array(
         F.struct(F.lit("interest").alias("kind"), F.col("interest_id").alias("id"), F.lit(None).cast("string").alias("name")),
         F.struct(F.lit("channel").alias("kind"), F.lit(None).cast("bigint").alias("id"), F.col("channel").alias("name")),
         F.struct(F.lit("month").alias("kind"), month_index("month_year").cast("bigint").alias("id"), F.lit(None).cast("string").alias("name")),
     )
+    found = events.select(*PAIR, "event_time", F.explode(facets).alias("facet"))
     counted = (
-        events.select(*PAIR, "event_time", F.explode(facets).alias("facet"))
+        dealt_out(found, partitions, *PAIR, "facet")
         .groupBy(*PAIR, "facet")
         .agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last"))
     )
     of = lambda kind, value: F.when(F.col("facet.kind") == kind, value)
     most = lambda kind, value: F.min(of(kind, F.when(F.col(value).isNotNull(), F.struct(-F.col("n"), F.col(value).alias("value")))))
-    profile = counted.groupBy(*PAIR).agg(
+    profile = dealt_out(counted, partitions, *PAIR).groupBy(*PAIR).agg(
         F.sum(of("interest", F.col("n"))).alias("events"),
         F.count(of("month", F.lit(1))).alias("active_months"),
         F.count(of("interest", F.lit(1))).alias("interests"),

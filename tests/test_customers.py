@@ -148,6 +148,18 @@ def test_tasks_stay_small_when_events_grow(spark, monkeypatch):
     ]
 
 
+def test_profiles_use_the_partitions_given(spark, capsys):
+    seen = events(spark, [(1, 1, i % 3, at(1 + i), "web") for i in range(9)] + [(1, 2, 7, at(3), None)])
+    listed = spark.createDataFrame([(1, c, NOON) for c in (1, 2, 3)], AUDIENCE_MEMBERS)
+    found = members.member_activity_profile(seen, listed, 11)
+    found.explain()
+    # Once by what is counted and once by customer.
+    assert capsys.readouterr().out.count(", 11), REPARTITION_BY_NUM") == 2
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, NOON, 9, 1, 3, at(9), 0, "web"), (1, 2, NOON, 1, 1, 1, at(3), 7, None), (1, 3, NOON, 0, 0, 0, None, None, None)
+    ]
+
+
 def test_lookalikes_are_found(spark):
     """Client 1's customers like interests 1-4 and client 2's like 5-8; of the others, 900-909 resemble client 1's."""
     pick = random.Random(4)
