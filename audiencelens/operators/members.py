@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.functions.expressions import month_index
-from audiencelens.operators.interactions import EVENT_VIEWS_SQL, dealt_out
+from audiencelens.operators.interactions import EVENT_VIEWS_SQL, dealt_out, event_partitions
 from audiencelens.operators.ranking import top_rows_per_group
 
 PAIR = ["client_id", "customer_id"]
@@ -96,17 +96,22 @@ def lookalike_customers(audiences: DataFrame, audience_members: DataFrame, k: in
     everyone = audiences.select(F.count_distinct("customer_id")).scalar()
     common = audiences.groupBy("interest_id").agg((F.count(F.lit(1)) / everyone).alias("share"))
     reached = listed.join(audiences, "customer_id").groupBy("interest_id").pivot("client_id", list(sizes)).count()
-    weight = lambda client: F.log((F.coalesce(F.col(f"`{client}`"), F.lit(0)) + 1) / (F.col("share") * sizes[client] + 1))
-    weights = common.join(reached, "interest_id", "left").select("interest_id", *(weight(c).alias(f"c{c}") for c in sizes))
-    sums = audiences.join(weights, "interest_id").groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("interests"), *(F.sum(f"c{c}").alias(f"c{c}") for c in sizes)
+    counts = F.array(*(F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("int") for c in sizes)).alias("reached")
+    # Small whole numbers take much less room in the shuffle than the weights made of them.
+    known = audiences.join(common.join(reached, "interest_id", "left").select("interest_id", "share", counts), "interest_id")
+    weight = lambda i, client: F.log((F.col("reached")[i] + 1) / (F.col("share") * sizes[client] + 1))
+    sums = dealt_out(known.drop("interest_id"), event_partitions(audiences), "customer_id").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("interests"), *(F.sum(weight(i, c)).alias(f"c{c}") for i, c in enumerate(sizes))
     )
+    # Each customer brings the lists they are on, so that scores stay where they are made.
+    lists = listed.groupBy("customer_id").agg(F.collect_list("client_id").alias("lists"))
     each = [F.struct(F.lit(c).cast("bigint").alias("client_id"), F.col(f"c{c}").alias("sum")) for c in sizes]
     found = F.explode(F.array(*each) if each else F.array().cast("array<struct<client_id:bigint,sum:double>>"))
-    scores = sums.select("customer_id", "interests", found.alias("s")).select(
-        "s.client_id", "customer_id", "interests", (F.col("s.sum") / F.sqrt("interests")).alias("score")
+    scores = sums.join(lists, "customer_id", "left").select("customer_id", "interests", "lists", found.alias("s")).select(
+        "s.client_id", "customer_id", "interests", "lists", (F.col("s.sum") / F.sqrt("interests")).alias("score")
     )
-    outside = scores.where(F.col("score") > 0).join(listed, PAIR, "left_anti")
+    listed_there = F.coalesce(F.array_contains("lists", F.col("client_id")), F.lit(False))
+    outside = scores.where((F.col("score") > 0) & ~listed_there)
     best = top_rows_per_group(outside, ["client_id"], [F.col("score").desc(), F.col("customer_id")], k, "rank_num")
     return best.select("client_id", "rank_num", "customer_id", "score", "interests")
 

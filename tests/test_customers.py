@@ -160,6 +160,14 @@ def test_profiles_use_the_partitions_given(spark, capsys):
     ]
 
 
+def test_lookalike_scores_are_not_shuffled_to_the_lists(spark, capsys):
+    """A score for each customer and client is far more than the customers' interests."""
+    listed = spark.createDataFrame([(1, 1, NOON), (2, 2, NOON)], AUDIENCE_MEMBERS)
+    members.lookalike_customers(had(spark, [(1, 1), (2, 2), (3, 1), (3, 2)]), listed).explain()
+    plan = capsys.readouterr().out
+    assert "WindowGroupLimit" in plan and "LeftAnti" not in plan
+
+
 def test_lookalikes_are_found(spark):
     """Client 1's customers like interests 1-4 and client 2's like 5-8; of the others, 900-909 resemble client 1's."""
     pick = random.Random(4)
